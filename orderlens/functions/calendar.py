@@ -50,6 +50,11 @@ def months_between_starts(start: Column, end: Column) -> Column:
     return ((F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))).cast("int")
 
 
+def whole_units(micros: Column, unit_micros: int) -> Column:
+    """Whole units (rounded down) in a span of microseconds, in exact integer arithmetic."""
+    return F.floor(micros.cast("decimal(20,0)") / F.lit(unit_micros)).cast("long")
+
+
 def utc_timestamp(micros: int) -> Column:
     """Literal instant from epoch microseconds."""
     return F.timestamp_micros(F.lit(micros))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 from orderlens.plans.marts import Marts
 from orderlens.settings import DEFAULT, Settings
 from orderlens.sources.raw import RawTables
+from orderlens.sources.store import TableStore
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -16,3 +19,13 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
 def marts(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> Marts:
     """Dimension and fact over the raw tables in ``data_dir`` (lazy plans)."""
     return Marts.build(raw_tables(spark, data_dir), s)
+
+
+def dataset_store(spark: SparkSession, data_dir: str, area: str) -> TableStore:
+    """A table store for state kept across runs over one dataset.
+
+    State is keyed by the dataset's folder, so runs over different datasets
+    never merge into each other's tables.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore.for_session(spark, f"orderlens/{area}/{tag}")

@@ -1,0 +1,23 @@
+"""Joins against a side that is expected to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
+               max_rows: int = 2_000_000) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only after checking
+    that it holds at most ``max_rows`` rows.
+
+    Broadcasting a lookup table (a product catalogue, say) keeps a hot key on
+    the big side (one best seller holding a large share of all lines) from
+    piling into one shuffle partition. Beyond the bound the join is left to
+    the planner: a shuffle join whose skewed partitions adaptive execution
+    splits. The check reads at most ``max_rows + 1`` rows.
+    """
+    n = small.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
