@@ -28,7 +28,7 @@ def kpi_overview(fact: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """
     cutoff = fact.agg(F.date_sub(F.max("order_date"), s.recent_days)).scalar()
     f = fact.withColumn("_recent", F.coalesce(F.col("order_date") >= cutoff, F.lit(False)))
-    per_order = f.groupBy("order_id").agg(
+    per_order = f.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.max("is_completed").alias("_done"), F.max("_recent").alias("_recent"))
     per_customer = f.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("_recent").alias("_recent"))

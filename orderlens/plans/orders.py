@@ -158,7 +158,8 @@ def late_order_arrivals(raw_orders: DataFrame) -> DataFrame:
 def reporting_period_summary(fact: DataFrame, start: date, end: date) -> DataFrame:
     """Business totals over order dates in [start, end]; zeros when empty."""
     f = fact.where(F.col("order_date").between(F.lit(start), F.lit(end)))
-    per_order = f.groupBy("order_id").agg(F.max("is_completed").alias("_done"))
+    per_order = f.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("is_completed").alias("_done"))
     one = f.agg(money(F.coalesce(F.sum("total_order_amount"), F.lit(0))).alias("revenue"))
     return one.select(
         F.lit(start).alias("period_start"), F.lit(end).alias("period_end"),
