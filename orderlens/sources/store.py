@@ -89,3 +89,22 @@ class TableStore:
         """Store ``df`` and return the stored table, read back."""
         self.write(df, name)
         return self.read(name)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder of the session.
+
+    Uses the folder Spark already has, else ``spark.checkpoint.dir`` from the
+    session's settings; only when neither is set does it fall back to a
+    folder inside the session's warehouse, which is shared storage on a
+    cluster.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
