@@ -48,13 +48,18 @@ def stage_orders(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def stage_payments(raw_payments: DataFrame) -> DataFrame:
-    """Payments in exact dollars with a payment category ('other' for unknown methods)."""
-    return raw_payments.select(
+def staged_payment_columns() -> list:
+    """Column expressions of a staged payment, over raw payment columns."""
+    return [
         F.col("id").alias("payment_id"),
-        "order_id",
-        "payment_method",
-        "amount",
+        F.col("order_id"),
+        F.col("payment_method"),
+        F.col("amount"),
         cents_to_usd("amount").alias("amount_usd"),
         labels.payment_category(F.col("payment_method")).alias("payment_category"),
-    )
+    ]
+
+
+def stage_payments(raw_payments: DataFrame) -> DataFrame:
+    """Payments in exact dollars with a payment category ('other' for unknown methods)."""
+    return raw_payments.select(*staged_payment_columns())

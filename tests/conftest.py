@@ -48,3 +48,8 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return f"{data_root()}/odd"
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return f"{data_root()}/sf0.001"
