@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import calendar, labels
+from orderlens.functions.metrics import growth_rate
 from orderlens.functions.money import mean, money, pct, ratio
 from orderlens.operators.stack import stack_reports
 from orderlens.settings import DEFAULT, Settings
@@ -95,7 +96,7 @@ def kpi_monthly_trends(fact: DataFrame) -> DataFrame:
         money(F.col("_rev")).alias("monthly_revenue"),
         "monthly_aov",
         money(F.col("_prev")).alias("prev_month_revenue"),
-        pct(F.col("_rev") - F.col("_prev"), F.col("_prev")).alias("revenue_growth_pct"),
+        growth_rate("_rev", "_prev").alias("revenue_growth_pct"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import calendar
+from orderlens.functions.metrics import filter_period, growth_rate
 from orderlens.functions.money import cents_to_usd, money, pct, ratio
 from orderlens.operators.sequence import date_bucket, previous_in_key
 from orderlens.plans import staging
@@ -52,7 +53,7 @@ def quarterly_revenue_growth(fact: DataFrame) -> DataFrame:
     # one row per quarter
     prev = F.lag("revenue").over(Window.orderBy("order_year", "order_quarter"))
     g = g.withColumn("prev_revenue", prev)
-    return g.withColumn("growth_pct", pct(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue")))
+    return g.withColumn("growth_pct", growth_rate("revenue", "prev_revenue"))
 
 
 def payment_method_monthly_trend(fact: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def late_order_arrivals(raw_orders: DataFrame) -> DataFrame:
 
 def reporting_period_summary(fact: DataFrame, start: date, end: date) -> DataFrame:
     """Business totals over order dates in [start, end]; zeros when empty."""
-    f = fact.where(F.col("order_date").between(F.lit(start), F.lit(end)))
+    f = filter_period(fact, "order_date", start, end)
     per_order = f.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.max("is_completed").alias("_done"))
     one = f.agg(money(F.coalesce(F.sum("total_order_amount"), F.lit(0))).alias("revenue"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import calendar
 from orderlens.functions.labels import ORDER_STATUSES, PAYMENT_METHODS
+from orderlens.functions.metrics import date_spine
 from orderlens.functions.money import money
 from orderlens.sources.raw import RawTables
 
@@ -169,8 +170,7 @@ def daily_revenue_monitor(fact: DataFrame, lo: float = 1000, hi: float = 100000)
     """
     f = fact.where(F.col("order_date").isNotNull())
     span = f.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
-    spine = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", F.greatest("lo", "hi"))).alias("revenue_date"))
+    spine = date_spine(span, "lo", "hi", "revenue_date")
     daily = f.groupBy(F.col("order_date").alias("revenue_date")).agg(
         F.sum("total_order_amount").alias("_rev"))
     d = spine.join(daily, "revenue_date", "left").select(

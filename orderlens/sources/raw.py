@@ -26,11 +26,15 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_csv(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
     """Load a raw table (or a seed) exported as CSV, typed by the declared schema.
 
-    Timestamps in the file are read as UTC instants in ISO form.
+    Timestamps in the file are read as UTC instants in ISO form. Text is kept
+    exactly as written: blanks are not trimmed, an empty quoted field is an
+    empty string and an empty unquoted field is NULL.
     """
     return (
         spark.read.schema(SCHEMAS[name])
         .option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
         .option("mode", "PERMISSIVE")
         .csv(path)
