@@ -113,3 +113,11 @@ def dashboard_consistency_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.revenue_by_weekday(marts(spark, data_dir).fact)
+
+
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_revenue_retention(marts(spark, data_dir).fact)
+
+
+def value_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.value_tier_summary(marts(spark, data_dir).dimension)

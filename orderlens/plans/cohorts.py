@@ -177,3 +177,17 @@ def new_vs_returning_revenue(fact: DataFrame) -> DataFrame:
         money(F.coalesce(F.sum("ret_rev"), F.lit(0))).alias("returning_revenue"),
     )
     return g
+
+
+def cohort_revenue_retention(fact: DataFrame) -> DataFrame:
+    """Per cohort month and period: revenue as a share of the cohort's
+    period-0 revenue, next to the customer retention rate, to tell whether
+    the customers who stay also keep spending."""
+    r = cohort_retention(fact)
+    # one row per cohort and period: a small table
+    base = F.max(F.when(F.col("period_number") == 0, F.col("revenue_period"))).over(
+        Window.partitionBy("cohort_month"))
+    r = r.withColumn("period0_revenue", base)
+    return r.select(
+        "cohort_month", "period_number", "revenue_period", "period0_revenue",
+        pct("revenue_period", "period0_revenue").alias("revenue_retention_pct"), "retention_rate")

@@ -210,3 +210,17 @@ def customer_value_tiers(dimension: DataFrame) -> DataFrame:
         "customer_id", "full_name", "total_spent_usd", "completed_orders",
         labels.value_tier(F.col("total_spent_usd"), F.col("completed_orders")).alias("value_tier"),
     )
+
+
+def value_tier_summary(dimension: DataFrame) -> DataFrame:
+    """Per value tier: customers, their share, completed spend (total and
+    mean) and mean completed orders."""
+    t = customer_value_tiers(dimension)
+    g = t.groupBy("value_tier").agg(
+        F.count(F.lit(1)).alias("customers"),
+        money(F.sum("total_spent_usd")).alias("total_spent_usd"),
+        mean("total_spent_usd").alias("avg_spent_usd"),
+        mean("completed_orders").alias("avg_completed_orders"),
+    )
+    # one row per tier
+    return g.withColumn("customer_share_pct", pct(F.col("customers"), F.sum("customers").over(Window.partitionBy())))
