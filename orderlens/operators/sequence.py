@@ -54,18 +54,24 @@ def previous_in_key(df: DataFrame, keys: list[str], order: list[str], values: li
 
 
 def sessionize(events: DataFrame, key: str, ts: str, tie: str, gap_micros: int,
-               bucket_micros: int = 3_600_000_000) -> DataFrame:
+               bucket_micros: int = 3_600_000_000, dedupe: bool = False) -> DataFrame:
     """Add ``session_start`` to every event: a new session starts at a key's
     first event and wherever the gap to the previous event exceeds
     ``gap_micros`` (an equal gap continues the session).
 
     Events are windowed per ``(key, hour chunk)``; the start of the session
     in force when a chunk begins is carried in from earlier chunks through a
-    running maximum over the chunk summary.
+    running maximum over the chunk summary. With ``dedupe``, rows repeating a
+    ``tie`` value (redelivered copies, which share key and time) are kept
+    once, inside the same shuffle that feeds the windows.
     """
     b = "_bucket"
     t = F.unix_micros(F.col(ts))
-    d = events.withColumns({b: time_bucket(F.col(ts), bucket_micros), "_t": t})
+    d = events.withColumns({b: time_bucket(F.col(ts), bucket_micros), "_t": t}).repartition(key, b)
+    if dedupe:
+        # copies share (key, chunk), so hash partitioning on (key, chunk) already clusters them
+        first = F.row_number().over(Window.partitionBy(key, b, tie).orderBy("_t"))
+        d = d.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
     w = Window.partitionBy(key, b).orderBy("_t", tie)
     d = d.withColumns({
         "_prev_t": F.lag("_t").over(w),

@@ -136,7 +136,7 @@ def visitor_sessions(site_events: DataFrame, gap_micros: int = SESSION_GAP_MICRO
                      bucket_micros: int = 3_600_000_000) -> DataFrame:
     """Split each visitor's events into sessions separated by more than 30
     minutes of inactivity; size, product views, conversion and customer per session."""
-    ev = unique_events(site_events).select("event_id", "visitor_id", "customer_id", "event_type", "event_ts")
-    tagged = sessionize(ev, "visitor_id", "event_ts", "event_id", gap_micros, bucket_micros)
+    ev = site_events.select("event_id", "visitor_id", "customer_id", "event_type", "event_ts")
+    tagged = sessionize(ev, "visitor_id", "event_ts", "event_id", gap_micros, bucket_micros, dedupe=True)
     return aggregate_sessions(tagged).select(
         "visitor_id", "session_start", "session_end", "events", "product_views", "converted", "customer_id")
