@@ -84,5 +84,5 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_monetary_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = marts(spark, data_dir)
+    m = marts(spark, data_dir, materialize=True)
     return approx.approx_monetary_quintiles(rfm.rfm_metrics(m.fact, m.dimension, m.settings))

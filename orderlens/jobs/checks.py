@@ -33,7 +33,7 @@ def run_all_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail for each of the 18 source tests and the two report tests,
     with the number of failing rows each found."""
     raw = raw_tables(spark, data_dir)
-    m = marts(spark, data_dir)
+    m = marts(spark, data_dir, materialize=True)
     suite = quality.source_test_suite(raw)
     parts = [
         df.agg(F.coalesce(F.sum("failing_rows"), F.lit(0)).alias("failures"))

@@ -16,9 +16,11 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables.load(spark, data_dir)
 
 
-def marts(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> Marts:
-    """Dimension and fact over the raw tables in ``data_dir`` (lazy plans)."""
-    return Marts.build(raw_tables(spark, data_dir), s)
+def marts(spark: SparkSession, data_dir: str, s: Settings = DEFAULT, materialize: bool = False) -> Marts:
+    """Dimension and fact over the raw tables in ``data_dir``: lazy plans, or
+    checkpointed once when a report reads them several times."""
+    built = Marts.build(raw_tables(spark, data_dir), s)
+    return built.materialized() if materialize else built
 
 
 def dataset_store(spark: SparkSession, data_dir: str, area: str) -> TableStore:

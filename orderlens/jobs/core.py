@@ -53,7 +53,7 @@ def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = marts(spark, data_dir)
+    m = marts(spark, data_dir, materialize=True)
     return summary.monthly_performance(m.fact, m.dimension)
 
 
@@ -67,6 +67,6 @@ def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the business summary and store it as a table."""
-    m = marts(spark, data_dir)
+    m = marts(spark, data_dir, materialize=True)
     return TableStore.for_session(spark).publish(summary.business_summary(m.fact, m.dimension),
                                                  "mart_business_summary")

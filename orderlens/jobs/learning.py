@@ -23,5 +23,5 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = marts(spark, data_dir)
+    m = marts(spark, data_dir, materialize=True)
     return learning.customer_kmeans_segments(rfm.rfm_metrics(m.fact, m.dimension, m.settings))

@@ -28,14 +28,14 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cohort report and store it as a table."""
-    report = cohorts.cohort_report(marts(spark, data_dir).fact)
+    report = cohorts.cohort_report(marts(spark, data_dir, materialize=True).fact)
     return TableStore.for_session(spark).publish(report, "analytics_customer_cohorts")
 
 
 def cohort_data_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail (one row) when the cohort report is empty; the result is stored as
     the test's failing rows."""
-    failures = cohorts.cohort_data_test(cohorts.cohort_report(marts(spark, data_dir).fact))
+    failures = cohorts.cohort_data_test(cohorts.cohort_report(marts(spark, data_dir, materialize=True).fact))
     return TableStore.for_session(spark).publish(failures, "test_results/assert_cohorts_has_data")
 
 
@@ -44,7 +44,7 @@ def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = marts(spark, data_dir)
+    m = marts(spark, data_dir, materialize=True)
     return rfm.rfm_metrics(m.fact, m.dimension, m.settings)
 
 
@@ -100,13 +100,13 @@ def kpi_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the executive dashboard as a view recomputed on read."""
-    m = marts(spark, data_dir)
+    m = marts(spark, data_dir, materialize=True)
     return publish_view(dashboard.executive_dashboard(m.fact, m.dimension), "analytics_executive_dashboard")
 
 
 def dashboard_consistency_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard rows breaking a business invariant, stored as the test's failing rows."""
-    m = marts(spark, data_dir)
+    m = marts(spark, data_dir, materialize=True)
     failures = dashboard.dashboard_consistency_test(dashboard.executive_dashboard(m.fact, m.dimension))
     return TableStore.for_session(spark).publish(failures, "test_results/assert_business_logic")
 

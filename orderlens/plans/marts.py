@@ -20,6 +20,7 @@ from orderlens.functions.money import cents_to_usd, money, ratio
 from orderlens.plans import staging
 from orderlens.settings import DEFAULT, Settings
 from orderlens.sources.raw import RawTables
+from orderlens.sources.store import ensure_checkpoint_dir
 
 
 def _sum_if(cond, value):
@@ -187,3 +188,12 @@ class Marts:
     def build(cls, raw: RawTables, s: Settings = DEFAULT) -> "Marts":
         dim = customer_dimension(raw, s)
         return cls(raw=raw, dimension=dim, fact=order_fact(raw, dim, s), settings=s)
+
+    def materialized(self) -> "Marts":
+        """The same marts with dimension and fact computed once and checkpointed
+        to the session's reliable checkpoint folder, for reports that read
+        them many times in one plan (each section would otherwise rebuild them)."""
+        ensure_checkpoint_dir(self.dimension.sparkSession)
+        dim = self.dimension.checkpoint(eager=True)
+        fact = order_fact(self.raw, dim, self.settings).checkpoint(eager=True)
+        return Marts(raw=self.raw, dimension=dim, fact=fact, settings=self.settings)
