@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import calendar
 
-# relative standard deviation of the distinct-count sketch
-DISTINCT_RSD = 0.01
+# relative standard deviation of the distinct-count sketch (65,536 registers:
+# about 48 KB per group, and few register collisions even on small days)
+DISTINCT_RSD = 0.005
 # quantile summary accuracy: rank error is at most 1 / accuracy of the row count
 QUANTILE_ACCURACY = 10_000
 
