@@ -2,10 +2,10 @@
 sessions, both kept exact while late events keep arriving.
 
 Every event counts however late it lands, so there is no watermark: a
-stateful de-duplication passes each event id once, the events are appended
-to a month-partitioned store, and each micro-batch recomputes only what its
-events can change, namely the windows they fall in, or each touched visitor's
-sessions near the new events.
+stateful de-duplication passes each event id once, the counts are
+kept by stateful aggregations; for sessions the events are appended to a
+month-partitioned store and each micro-batch recomputes only each touched
+visitor's sessions near its new events, reading only the months involved.
 """
 
 from __future__ import annotations
@@ -54,34 +54,51 @@ def window_counts(events: DataFrame) -> DataFrame:
                     .alias("window_end"), "event_type", "events", "visitors")
 
 
-def maintain_event_counts(spark: SparkSession, source_folder: str, store: TableStore,
-                          checkpoint_folder: str, max_files: int | None = None,
-                          pattern: str | None = None) -> DataFrame:
-    """Run the count stream over every landed file and return the counts table.
-
-    A batch recomputes the windows its events fall in, from the stored events
-    of those months only (partition pruning), and replaces them in the table.
-    """
-    log = BatchLog(store, "count_batches")
+def _merge_counts(store: TableStore, table: str, log: BatchLog, column: str):
+    """foreachBatch sink: replace the updated windows' counts in ``table``."""
+    keys = ["window_start", "event_type"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        stored = _land(store, batch, batch_id)
-        touched = batch.select(window_start(F.col("event_ts")).alias("window_start"), "event_type").distinct()
-        months = batch.select("event_month").distinct()
-        recent = stored.join(months, "event_month", "left_semi")
-        fresh = window_counts(recent).join(touched, ["window_start", "event_type"], "left_semi")
-        if store.exists("event_counts"):
-            old = store.read("event_counts").join(touched, ["window_start", "event_type"], "left_anti")
-            fresh = old.unionByName(fresh)
-        store.write(fresh.select(*COUNT_COLUMNS), "event_counts")
+        if store.exists(table):
+            batch = store.read(table).join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        store.write(batch.select(*keys, column), table)
         log.mark(batch_id)
 
-    q = (unique_event_stream(spark, source_folder, max_files, pattern).writeStream.foreachBatch(merge)
-         .option("checkpointLocation", f"{checkpoint_folder}/counts").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return store.read("event_counts")
+    return merge
+
+
+def maintain_event_counts(spark: SparkSession, source_folder: str, store: TableStore,
+                          checkpoint_folder: str, max_files: int | None = None,
+                          pattern: str | None = None) -> DataFrame:
+    """Run the count streams over every landed file and return the counts table.
+
+    Two stateful queries keep the counts exactly without re-reading events:
+    one passes each event id once and counts events per window and type, the
+    other passes each (window, type, visitor) once and counts visitors. Their
+    state grows with distinct events and visitor-windows and lives in the
+    state store; their outputs (one row per window and type) are merged by key.
+    """
+    ev = read_stream(spark, source_folder, "site_events", max_files, pattern).withColumn(
+        "window_start", window_start(F.col("event_ts")))
+    keys = ["window_start", "event_type"]
+    events = ev.dropDuplicates(["event_id"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("events"))
+    visitors = ev.dropDuplicates([*keys, "visitor_id"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("visitors"))
+    queries = [
+        events.writeStream.outputMode("update")
+        .foreachBatch(_merge_counts(store, "window_events", BatchLog(store, "event_count_batches"), "events"))
+        .option("checkpointLocation", f"{checkpoint_folder}/events").trigger(availableNow=True).start(),
+        visitors.writeStream.outputMode("update")
+        .foreachBatch(_merge_counts(store, "window_visitors", BatchLog(store, "visitor_count_batches"), "visitors"))
+        .option("checkpointLocation", f"{checkpoint_folder}/visitors").trigger(availableNow=True).start(),
+    ]
+    for q in queries:
+        q.awaitTermination()
+    joined = store.read("window_events").join(store.read("window_visitors"), keys)
+    return joined.select(
+        "window_start", F.timestamp_micros(F.unix_micros("window_start") + WINDOW_MICROS).alias("window_end"),
+        "event_type", "events", "visitors")
 
 
 def refresh_sessions(sessions: DataFrame | None, stored_events: DataFrame, new_events: DataFrame,
@@ -102,6 +119,12 @@ def refresh_sessions(sessions: DataFrame | None, stored_events: DataFrame, new_e
                                               F.max("session_end").alias("_s1"))
         span = span.join(widen, "visitor_id", "left").select(
             "visitor_id", F.least("_lo", "_s0").alias("_lo"), F.greatest("_hi", "_s1").alias("_hi"))
+    if "event_month" in stored_events.columns:
+        # read only the month partitions the spans cover
+        lo, hi = span.agg(calendar.month_start(calendar.utc_date(F.min("_lo"))),
+                          calendar.utc_date(F.max("_hi"))).first()
+        if lo is not None:
+            stored_events = stored_events.where(F.col("event_month").between(F.lit(lo), F.lit(hi)))
     ev = stored_events.join(span, "visitor_id").where(F.col("event_ts").between(F.col("_lo"), F.col("_hi")))
     fresh = aggregate_sessions(sessionize(ev.select(*EVENT_COLUMNS), "visitor_id", "event_ts", "event_id",
                                           gap_micros)).select(*SESSION_COLUMNS)
