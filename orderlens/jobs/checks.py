@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -23,10 +24,11 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     own table, and all of them are returned together."""
     raw = raw_tables(spark, data_dir)
     store = TableStore.for_session(spark)
-    for name, failures in quality.source_test_suite(raw).items():
-        store.write(failures, f"test_results/{name}")
-    return reduce(DataFrame.unionByName, [store.read(f"test_results/{n}")
-                                          for n in quality.source_test_suite(raw)])
+    suite = quality.source_test_suite(raw)
+    # the 18 writes are independent Spark jobs: submit them together
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(lambda item: store.write(item[1], f"test_results/{item[0]}"), suite.items()))
+    return reduce(DataFrame.unionByName, [store.read(f"test_results/{n}") for n in suite])
 
 
 def run_all_tests(spark: SparkSession, data_dir: str) -> DataFrame:
