@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import calendar
 
-# relative standard deviation of the distinct-count sketch (65,536 registers:
-# about 48 KB per group, and few register collisions even on small days)
-DISTINCT_RSD = 0.005
+# relative standard deviation of the distinct-count sketch: 32,768 registers
+# (about 26 KB per group); coarser sketches let a register collision move a
+# small day's count by more than 10%
+DISTINCT_RSD = 0.007
 # quantile summary accuracy: rank error is at most 1 / accuracy of the row count
 QUANTILE_ACCURACY = 10_000
 
