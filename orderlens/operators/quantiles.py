@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.sources.store import ensure_checkpoint_dir
+from orderlens.sources.store import scratch_table
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -35,8 +35,7 @@ def global_position(df: DataFrame, order: list[Column], partitions: int | None =
         pid: F.shiftright(F.col(f"{prefix}_mid"), 33),
         rn: F.col(f"{prefix}_mid").bitwiseAND(F.lit(_LOW_BITS)),
     }).drop(f"{prefix}_mid")
-    ensure_checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = scratch_table(ranged, "tiles")
     counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("_cnt"))
     # one row per partition: a table bounded by the partition count
     w = Window.orderBy(pid)

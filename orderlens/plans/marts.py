@@ -20,7 +20,7 @@ from orderlens.functions.money import cents_to_usd, money, ratio
 from orderlens.plans import staging
 from orderlens.settings import DEFAULT, Settings
 from orderlens.sources.raw import RawTables
-from orderlens.sources.store import TableStore, ensure_checkpoint_dir
+from orderlens.sources.store import scratch_table
 
 
 def _sum_if(cond, value):
@@ -190,12 +190,10 @@ class Marts:
         return cls(raw=raw, dimension=dim, fact=order_fact(raw, dim, s), settings=s)
 
     def materialized(self) -> "Marts":
-        """The same marts written once as Parquet tables in the session's
-        shared checkpoint folder and read back, for reports that read them
-        many times in one plan (each section would otherwise rebuild them).
-        Parquet keeps column pruning and filter pushdown for every reader."""
-        spark = self.dimension.sparkSession
-        store = TableStore(spark, f"{ensure_checkpoint_dir(spark)}/orderlens-marts")
-        dim = store.publish(self.dimension, "dim_customers")
-        fact = store.publish(order_fact(self.raw, dim, self.settings), "fact_orders")
+        """The same marts written once as Parquet in the session's checkpoint
+        folder and read back, for reports that read them many times in one
+        plan (each section would otherwise rebuild them). Parquet keeps column
+        pruning and filter pushdown for every reader."""
+        dim = scratch_table(self.dimension, "dim_customers")
+        fact = scratch_table(order_fact(self.raw, dim, self.settings), "fact_orders")
         return Marts(raw=self.raw, dimension=dim, fact=fact, settings=self.settings)

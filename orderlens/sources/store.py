@@ -108,3 +108,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
+
+
+def scratch_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the session's checkpoint folder and
+    read it back: a lineage cut that costs one job, keeps column pruning and
+    filter pushdown for the readers, and survives executor loss. Each call
+    gets its own folder, so concurrent queries never read each other's rows."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/orderlens-scratch/{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
