@@ -9,20 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.sources.schemas import SCHEMAS
-from orderlens.sources.store import TableStore
+from orderlens.sources.store import TableStore, is_directory
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None,
                 pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landing in ``folder``.
+    """Stream the Parquet files of table ``name`` found in ``folder``.
 
-    ``pattern`` selects the files (default ``<name>.parquet``, or every file
-    when ``folder`` holds only this table's files and ``pattern`` is ``*``).
+    The table is ``<folder>/<name>.parquet``: when that is a folder (files
+    keep landing in it), it is streamed as it is; when it is a single file,
+    the stream watches ``folder`` for that file name. ``pattern`` instead
+    streams every file in ``folder`` matching it.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if pattern is None and is_directory(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(folder)
 
 
 def row_fingerprint(cols: list[str]):
