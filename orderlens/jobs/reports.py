@@ -121,3 +121,7 @@ def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.value_tier_summary(marts(spark, data_dir).dimension)
+
+
+def customer_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.customer_tier_migration(marts(spark, data_dir).fact)

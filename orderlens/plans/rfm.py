@@ -224,3 +224,28 @@ def value_tier_summary(dimension: DataFrame) -> DataFrame:
     )
     # one row per tier
     return g.withColumn("customer_share_pct", pct(F.col("customers"), F.sum("customers").over(Window.partitionBy())))
+
+
+def customer_tier_migration(fact: DataFrame) -> DataFrame:
+    """Per month: customers whose value tier changed with that month's
+    completed orders, by previous and new tier.
+
+    A customer's tier at the end of a month uses the value-tier rule on the
+    running completed revenue and completed order rows up to that month; the
+    previous tier is the one after the customer's previous active month, NULL
+    for a customer's first buying month. Running totals only grow, so a tier
+    can only change in a month with orders.
+    """
+    done = fact.where(F.col("is_completed") & F.col("customer_id").isNotNull()
+                      & F.col("order_date").isNotNull())
+    monthly = done.groupBy("customer_id", calendar.month_start(F.col("order_date")).alias("order_month")).agg(
+        F.sum("total_order_amount").alias("_rev"), F.count(F.lit(1)).alias("_orders"))
+    # one row per customer and active month: a customer's window spans at most the months of history
+    w = Window.partitionBy("customer_id").orderBy("order_month")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    m = monthly.withColumns({
+        "_cum_rev": F.sum("_rev").over(running), "_cum_orders": F.sum("_orders").over(running)})
+    m = m.withColumn("to_tier", labels.value_tier(F.col("_cum_rev"), F.col("_cum_orders")))
+    m = m.withColumn("from_tier", F.lag("to_tier").over(w))
+    moved = m.where(F.col("from_tier").isNull() | (F.col("from_tier") != F.col("to_tier")))
+    return moved.groupBy("order_month", "from_tier", "to_tier").agg(F.count(F.lit(1)).alias("customers"))
