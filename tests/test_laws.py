@@ -16,7 +16,7 @@ from orderlens.sources.raw import read_raw
 
 @pytest.fixture(scope="module")
 def star(spark, sf_dir):
-    return marts(spark, sf_dir, materialize=True)
+    return marts(spark, sf_dir).materialized()
 
 
 def test_retention_is_100_at_period_0(star):
