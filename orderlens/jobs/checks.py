@@ -94,4 +94,4 @@ def load_and_validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                     f"quarantine_{name}")
         df.unpersist()
         counts.append((name, store.read(f"landed_{name}"), store.read(f"quarantine_{name}")))
-    return quality.counts_table(spark, counts)
+    return quality.counts_table(counts)

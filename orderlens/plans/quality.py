@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import calendar
@@ -18,9 +18,6 @@ from orderlens.functions.metrics import date_spine
 from orderlens.functions.money import money
 from orderlens.sources.raw import RawTables
 
-FAILURE_COLUMNS = ["test_name", "failing_value", "failing_rows"]
-
-
 def check_unique(df: DataFrame, col: str, test_name: str) -> DataFrame:
     """Non-NULL values found on more than one row, with their row counts."""
     return (
@@ -227,7 +224,7 @@ def validate_rows(raw: RawTables) -> dict[str, DataFrame]:
     return {"customers": c, "orders": o, "payments": p}
 
 
-def counts_table(spark: SparkSession, counts: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
+def counts_table(counts: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     """rows_read / rows_valid / rows_quarantined per source from its landed and
     quarantined tables."""
     parts = [

@@ -18,13 +18,6 @@ from orderlens.operators.quantiles import exact_ntile
 from orderlens.operators.stack import stack_reports
 from orderlens.settings import DEFAULT, Settings
 
-METRIC_COLUMNS = [
-    "customer_id", "customer_name", "customer_segment", "customer_status", "recency_days",
-    "first_order_date", "last_order_date", "frequency_orders", "frequency_months_active",
-    "monetary_total", "monetary_avg_order", "customer_lifespan_days", "coupon_usage_count",
-    "high_value_orders", "last_activity_month", "total_credit_card", "total_coupon_value",
-]
-
 
 def rfm_metrics(fact: DataFrame, dimension: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Per known customer over completed orders: recency, dates, distinct orders

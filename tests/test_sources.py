@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 from datetime import date
 
-from pyspark.sql import functions as F
 
 from orderlens.functions.metrics import date_spine, growth_rate, safe_ratio
 from orderlens.sources.raw import load_csv, read_raw
