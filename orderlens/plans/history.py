@@ -23,48 +23,61 @@ from orderlens.settings import DEFAULT, Settings
 from orderlens.sources.raw import RawTables
 
 HISTORY_COLUMNS = ["customer_id", "first_name", "last_name", "valid_from", "valid_to", "is_current"]
-# chunk length for per-customer ordering of versions
+NAME_FEED = ("customer_id", "updated_at", ["first_name", "last_name"])
+# chunk length for per-key ordering of versions
 VERSION_BUCKET_MICROS = 30 * calendar.MICROS_PER_DAY
 
 
-def name_versions(customer_updates: DataFrame) -> DataFrame:
-    """One version per distinct (customer, change time); redeliveries are exact copies."""
-    return customer_updates.dropDuplicates(["customer_id", "updated_at"]).select(
-        "customer_id", "first_name", "last_name", F.col("updated_at").alias("valid_from"))
+def versions(changes: DataFrame, key: str, changed_at: str, values: list[str]) -> DataFrame:
+    """One version per distinct (key, change time); redeliveries are exact copies."""
+    return changes.dropDuplicates([key, changed_at]).select(
+        key, *values, F.col(changed_at).alias("valid_from"))
+
+
+def close_versions(v: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Validity intervals: each version ends where the key's next one starts."""
+    nxt = previous_in_key(v, [key], ["valid_from"], ["valid_from"],
+                          time_bucket(F.col("valid_from"), VERSION_BUCKET_MICROS),
+                          prefix="next_", reverse=True)
+    return nxt.select(key, *values, "valid_from", F.col("next_valid_from").alias("valid_to"),
+                      F.col("next_valid_from").isNull().alias("is_current"))
+
+
+def merge_type2(history: DataFrame | None, batch: DataFrame, key: str, changed_at: str,
+                values: list[str]) -> DataFrame:
+    """Merge one batch of a change feed into a stored type-2 history.
+
+    Versions already present (same key and change time) are ignored, so
+    re-running a batch changes nothing. Only keys with new versions have their
+    intervals recomputed; all other rows pass through unchanged. Batches may
+    come in any order.
+    """
+    new = versions(batch, key, changed_at, values)
+    if history is None:
+        return close_versions(new, key, values)
+    cols = [key, *values, "valid_from", "valid_to", "is_current"]
+    new = new.join(history.select(key, "valid_from"), [key, "valid_from"], "left_anti")
+    touched = new.select(key).distinct()
+    untouched = history.join(touched, key, "left_anti").select(*cols)
+    reopened = history.join(touched, key, "left_semi").select(key, *values, "valid_from")
+    return untouched.unionByName(close_versions(reopened.unionByName(new), key, values))
 
 
-def close_versions(versions: DataFrame) -> DataFrame:
-    """Validity intervals: each version ends where the customer's next one starts."""
-    v = previous_in_key(versions, ["customer_id"], ["valid_from"], ["valid_from"],
-                        time_bucket(F.col("valid_from"), VERSION_BUCKET_MICROS),
-                        prefix="next_", reverse=True)
-    return v.select("customer_id", "first_name", "last_name", "valid_from",
-                    F.col("next_valid_from").alias("valid_to"),
-                    F.col("next_valid_from").isNull().alias("is_current"))
+def name_versions(customer_updates: DataFrame) -> DataFrame:
+    key, changed_at, values = NAME_FEED
+    return versions(customer_updates, key, changed_at, values)
 
 
 def customer_history_snapshot(customer_updates: DataFrame) -> DataFrame:
     """Type-2 history of customer names built from the whole change feed."""
-    return close_versions(name_versions(customer_updates))
+    key, _, values = NAME_FEED
+    return close_versions(name_versions(customer_updates), key, values)
 
 
 def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one batch of the change feed into a stored type-2 history.
-
-    Versions already present (same customer and change time) are ignored, so
-    re-running a batch changes nothing. Only customers with new versions have
-    their intervals recomputed; all other rows pass through unchanged.
-    """
-    new = name_versions(batch)
-    if history is None:
-        return close_versions(new)
-    known = history.select("customer_id", "valid_from")
-    new = new.join(known, ["customer_id", "valid_from"], "left_anti")
-    touched = new.select("customer_id").distinct()
-    untouched = history.join(touched, "customer_id", "left_anti").select(*HISTORY_COLUMNS)
-    reopened = history.join(touched, "customer_id", "left_semi").select(
-        "customer_id", "first_name", "last_name", "valid_from")
-    return untouched.unionByName(close_versions(reopened.unionByName(new)))
+    """Merge one batch of the customer name feed into the stored name history."""
+    key, changed_at, values = NAME_FEED
+    return merge_type2(history, batch, key, changed_at, values)
 
 
 def order_names_at_order_time(raw_orders: DataFrame, customer_updates: DataFrame) -> DataFrame:
