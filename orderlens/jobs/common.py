@@ -33,11 +33,16 @@ def marts(spark: SparkSession, data_dir: str, s: Settings = DEFAULT, materialize
     return built
 
 
+# Version of the layout of state kept across runs (stored tables, stream
+# checkpoints); raising it makes jobs start from fresh state.
+STATE_VERSION = 1
+
+
 def dataset_store(spark: SparkSession, data_dir: str, area: str) -> TableStore:
     """A table store for state kept across runs over one dataset.
 
-    State is keyed by the dataset's folder, so runs over different datasets
-    never merge into each other's tables.
+    State is keyed by the dataset's folder and the state layout version, so
+    runs over different datasets never merge into each other's tables.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore.for_session(spark, f"orderlens/{area}/{tag}")
+    return TableStore.for_session(spark, f"orderlens/state-v{STATE_VERSION}/{area}/{tag}")
