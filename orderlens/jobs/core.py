@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.jobs.common import marts, raw_tables
+from orderlens.jobs.common import dataset_store, marts, raw_tables
 from orderlens.plans import marts as star
 from orderlens.plans import staging, summary
 from orderlens.sources.raw import read_raw
-from orderlens.sources.store import TableStore, publish_view
+from orderlens.sources.store import publish_view
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,13 @@ def order_payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer dimension and store it, replacing the previous version whole."""
     dim = star.customer_dimension(raw_tables(spark, data_dir)).select(*star.DIMENSION_COLUMNS)
-    return TableStore.for_session(spark).publish(dim, "dim_customers")
+    return dataset_store(spark, data_dir, "warehouse").publish(dim, "dim_customers")
 
 
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order fact and store it, replacing the previous version whole."""
     fact = marts(spark, data_dir).fact.select(*star.FACT_COLUMNS)
-    return TableStore.for_session(spark).publish(fact, "fact_orders")
+    return dataset_store(spark, data_dir, "warehouse").publish(fact, "fact_orders")
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the business summary and store it as a table."""
     m = marts(spark, data_dir, materialize=True)
-    return TableStore.for_session(spark).publish(summary.business_summary(m.fact, m.dimension),
+    return dataset_store(spark, data_dir, "warehouse").publish(summary.business_summary(m.fact, m.dimension),
                                                  "mart_business_summary")

@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.jobs.common import marts
+from orderlens.jobs.common import dataset_store, marts
 from orderlens.plans import cohorts, dashboard, rfm
-from orderlens.sources.store import TableStore, publish_view
+from orderlens.sources.store import publish_view
 
 
 def cohort_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +29,14 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cohort report and store it as a table."""
     report = cohorts.cohort_report(marts(spark, data_dir, materialize=True).fact)
-    return TableStore.for_session(spark).publish(report, "analytics_customer_cohorts")
+    return dataset_store(spark, data_dir, "warehouse").publish(report, "analytics_customer_cohorts")
 
 
 def cohort_data_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail (one row) when the cohort report is empty; the result is stored as
     the test's failing rows."""
     failures = cohorts.cohort_data_test(cohorts.cohort_report(marts(spark, data_dir, materialize=True).fact))
-    return TableStore.for_session(spark).publish(failures, "test_results/assert_cohorts_has_data")
+    return dataset_store(spark, data_dir, "warehouse").publish(failures, "test_results/assert_cohorts_has_data")
 
 
 def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the RFM report and store it as a table."""
     report = rfm.rfm_report(_metrics(spark, data_dir))
-    return TableStore.for_session(spark).publish(report, "analytics_rfm_segmentation")
+    return dataset_store(spark, data_dir, "warehouse").publish(report, "analytics_rfm_segmentation")
 
 
 def customer_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def dashboard_consistency_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard rows breaking a business invariant, stored as the test's failing rows."""
     m = marts(spark, data_dir, materialize=True)
     failures = dashboard.dashboard_consistency_test(dashboard.executive_dashboard(m.fact, m.dimension))
-    return TableStore.for_session(spark).publish(failures, "test_results/assert_business_logic")
+    return dataset_store(spark, data_dir, "warehouse").publish(failures, "test_results/assert_business_logic")
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
