@@ -86,3 +86,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_monetary_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     m = marts(spark, data_dir)
     return approx.approx_monetary_quintiles(rfm.rfm_metrics(m.fact, m.dimension, m.settings))
+
+
+def payment_method_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.payment_method_switching(marts(spark, data_dir).fact)

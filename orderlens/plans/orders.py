@@ -169,3 +169,23 @@ def reporting_period_summary(fact: DataFrame, start: date, end: date) -> DataFra
         "revenue",
         per_order.agg(F.count(F.when(F.col("_done"), F.col("order_id")))).scalar().alias("completed_orders"),
     )
+
+
+def payment_method_switching(fact: DataFrame) -> DataFrame:
+    """Per customer with paid completed orders: how often an order's set of
+    payment methods differs from that of the customer's previous paid
+    completed order (by date, then order id), as a count and a rate.
+
+    The previous order comes from the chunked lag, so a customer holding a
+    large share of all orders is spread over many tasks.
+    """
+    o = fact.where(F.col("is_completed") & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+                   & F.col("payment_methods_used").isNotNull()).select(
+        "customer_id", "order_id", "order_date", "payment_methods_used").distinct()
+    o = previous_in_key(o, ["customer_id"], ["order_date", "order_id", "payment_methods_used"],
+                        ["payment_methods_used"], date_bucket(F.col("order_date"), 30))
+    switched = F.col("prev_payment_methods_used").isNotNull() & (
+        F.col("prev_payment_methods_used") != F.col("payment_methods_used"))
+    g = o.groupBy("customer_id").agg(F.count(F.lit(1)).alias("paid_orders"),
+                                     F.count_if(switched).alias("method_switches"))
+    return g.withColumn("switch_rate_pct", pct("method_switches", F.col("paid_orders") - 1))
