@@ -90,3 +90,7 @@ def approx_monetary_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_method_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.payment_method_switching(marts(spark, data_dir).fact)
+
+
+def session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commerce.session_attribution(read_raw(spark, data_dir, "site_events"), marts(spark, data_dir).fact)

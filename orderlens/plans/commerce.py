@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import calendar
-from orderlens.functions.money import pct
+from orderlens.functions.money import money, pct
 from orderlens.operators.joins import join_small
 from orderlens.operators.sequence import sessionize
 
@@ -140,3 +140,38 @@ def visitor_sessions(site_events: DataFrame, gap_micros: int = SESSION_GAP_MICRO
     tagged = sessionize(ev, "visitor_id", "event_ts", "event_id", gap_micros, bucket_micros, dedupe=True)
     return aggregate_sessions(tagged).select(
         "visitor_id", "session_start", "session_end", "events", "product_views", "converted", "customer_id")
+
+
+def session_attribution(site_events: DataFrame, fact: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Per session entry page (path of the first event's URL) and referrer (of
+    the first event; NULL for direct visits): sessions, converted sessions,
+    orders bought in them and those orders' revenue from the order fact.
+
+    Sessions are cut as in ``visitor_sessions``; an order counts once per
+    session however many purchase events name it.
+    """
+    ev = site_events.select("event_id", "visitor_id", "customer_id", "event_type", "event_ts", "page_url",
+                            "referrer", "order_id")
+    tagged = sessionize(ev, "visitor_id", "event_ts", "event_id", gap_micros, dedupe=True)
+    first = F.struct("event_ts", "event_id")
+    keys = ["visitor_id", "session_start"]
+    sessions = tagged.groupBy(*keys).agg(
+        F.min_by(F.regexp_extract("page_url", r"^[^?]*", 0), first).alias("entry_page"),
+        F.min_by("referrer", first).alias("referrer"),
+        F.max(F.col("event_type") == "purchase").alias("converted"),
+    )
+    bought = tagged.where((F.col("event_type") == "purchase") & F.col("order_id").isNotNull()).select(
+        *keys, "order_id").distinct()
+    # an order id repeated in the fact (repeated customer rows) carries one total
+    totals = fact.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.max("total_order_amount").alias("_total"))
+    per_session = bought.join(totals, "order_id", "left").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("_total").alias("_revenue"))
+    s = sessions.join(per_session, keys, "left")
+    g = s.groupBy("entry_page", "referrer").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("converted").alias("converted_sessions"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("orders"),
+        money(F.coalesce(F.sum("_revenue"), F.lit(0))).alias("revenue"),
+    )
+    return g.withColumn("conversion_rate_pct", pct("converted_sessions", "sessions"))
