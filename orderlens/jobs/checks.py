@@ -56,23 +56,29 @@ def run_all_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure counts and severities of the monitored checks."""
     return quality.data_quality_report(raw_tables(spark, data_dir))
 
 
 def source_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age in whole minutes of each source's newest landed row, against its limit."""
     tables = {n: read_raw(spark, data_dir, n) for n in ("raw_customers", "raw_orders", "raw_payments")}
     return quality.source_freshness(tables, FRESHNESS_NOW)
 
 
 def daily_revenue_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue over a gap-free calendar from the first to the last order date, flagged 'below'
+    or 'above' the inclusive bounds, else 'ok'."""
     return quality.daily_revenue_monitor(marts(spark, data_dir).fact)
 
 
 def customer_count_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL customer ids, flagged 'below' when under ``lo``."""
     return quality.customer_count_monitor(read_raw(spark, data_dir, "raw_customers"))
 
 
 def reporting_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business totals over order dates in [start, end]; zeros when empty."""
     return orders.reporting_period_summary(marts(spark, data_dir).fact, DEFAULT.period_start,
                                            DEFAULT.period_end)
 

@@ -13,6 +13,7 @@ from orderlens.sources.store import TableStore, stored_bytes
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
+    """The customer, order and payment source tables in ``data_dir``."""
     return RawTables.load(spark, data_dir)
 
 

@@ -28,15 +28,20 @@ def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: all and completed orders, first and last order date (any status)."""
     return star.customer_order_stats(read_raw(spark, data_dir, "raw_orders"))
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, over payments of completed orders: total, mean payment, methods used, and the
+    card / bank / coupon split."""
     raw = raw_tables(spark, data_dir)
     return star.customer_spend(raw.orders, raw.payments)
 
 
 def order_payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order id found in payments (orphans included): total paid, payment count, method split,
+    sorted distinct method list, coupon and card flags."""
     return star.order_payment_rollup(read_raw(spark, data_dir, "raw_payments"))
 
 
@@ -53,15 +58,21 @@ def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month of order date: order counts, customers, revenue (returns included), mean
+    order, coupon total, completion rate, card and coupon order counts, new customers and the
+    lifetime-value estimate revenue / customers."""
     m = marts(spark, data_dir)
     return summary.monthly_performance(m.fact, m.dimension)
 
 
 def customer_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers per month of their first order (any status); one count per dimension row."""
     return summary.customer_acquisition(marts(spark, data_dir).dimension)
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k customers with the highest completed spend, with a rank that shares ties and leaves
+    gaps."""
     return summary.top_spenders(marts(spark, data_dir).dimension)
 
 

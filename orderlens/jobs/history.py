@@ -29,6 +29,8 @@ def customer_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_names_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order (with customer and date) and the customer name in force on its order date: the
+    latest version starting before the next midnight UTC."""
     return history.order_names_at_order_time(read_raw(spark, data_dir, "raw_orders"),
                                              read_raw(spark, data_dir, "customer_updates"))
 

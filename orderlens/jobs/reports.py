@@ -11,18 +11,26 @@ from orderlens.sources.store import publish_view
 
 
 def cohort_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer with completed orders: first and last completed date, cohort month, distinct
+    orders and completed spend."""
     return cohorts.cohort_assignment(marts(spark, data_dir).fact)
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each completed order with its customer's cohort month, its own month and the whole months
+    elapsed since the cohort month."""
     return cohorts.cohort_activity(marts(spark, data_dir).fact)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort month and period with orders: active and paying customers, revenue, cohort size,
+    retention % and revenue per active customer."""
     return cohorts.cohort_retention(marts(spark, data_dir).fact)
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort month: size, mean orders and lifetime value, revenue, mean lifespan, and one-time
+    / repeat / loyal buyer counts and shares."""
     return cohorts.cohort_summary(marts(spark, data_dir).fact)
 
 
@@ -40,6 +48,8 @@ def cohort_data_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: completed revenue and customers in their first buying month versus returning
+    customers."""
     return cohorts.new_vs_returning_revenue(marts(spark, data_dir).fact)
 
 
@@ -49,18 +59,23 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known customer over completed orders: recency, dates, orders, active months, spend,
+    lifespan, coupon and high-value orders, card and coupon totals."""
     return _metrics(spark, data_dir)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact recency, frequency and monetary quintile scores of every RFM customer."""
     return rfm.rfm_scores(_metrics(spark, data_dir))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored customer's RFM segment, action priority and value score."""
     return rfm.rfm_segments(_metrics(spark, data_dir))
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per RFM segment and action priority: customers, share, value and mean RFM inputs."""
     return rfm.rfm_segment_summary(_metrics(spark, data_dir))
 
 
@@ -71,30 +86,43 @@ def rfm_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dimension row labelled VIP, Premium, Regular or Basic from completed spend and
+    completed order count."""
     return rfm.customer_value_tiers(marts(spark, data_dir).dimension)
 
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of totals over all orders, plus customers, orders and revenue from ``recent_days``
+    before the latest order date onwards."""
     return dashboard.kpi_overview(marts(spark, data_dir).fact)
 
 
 def kpi_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per value segment: customers, mean and total completed spend, share of customers, and Active
+    / Churned / Never Ordered counts."""
     return dashboard.kpi_customer_segments(marts(spark, data_dir).dimension)
 
 
 def kpi_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month with orders: customers, orders, revenue, mean order, and growth over the nearest
+    earlier month that has orders."""
     return dashboard.kpi_monthly_trends(marts(spark, data_dir).fact)
 
 
 def kpi_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For orders with a positive total, per payment mix: orders, revenue, mean, share of paid
+    orders, and card, bank and coupon volume."""
     return dashboard.kpi_payment_mix(marts(spark, data_dir).fact)
 
 
 def kpi_order_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order value segment: customers, orders, revenue, mean order, share of all orders and
+    completion rate."""
     return dashboard.kpi_order_value_bands(marts(spark, data_dir).fact)
 
 
 def kpi_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k named customers with the most revenue over orders of any status."""
     return dashboard.kpi_top_customers(marts(spark, data_dir).fact)
 
 
@@ -112,16 +140,23 @@ def dashboard_consistency_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and mean order value per weekday of order date."""
     return dashboard.revenue_by_weekday(marts(spark, data_dir).fact)
 
 
 def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort month and period: revenue as a share of the cohort's period-0 revenue, next to the
+    customer retention rate, to tell whether the customers who stay also keep spending."""
     return cohorts.cohort_revenue_retention(marts(spark, data_dir).fact)
 
 
 def value_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per value tier: customers, their share, completed spend (total and mean) and mean completed
+    orders."""
     return rfm.value_tier_summary(marts(spark, data_dir).dimension)
 
 
 def customer_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: customers whose value tier changed with that month's completed orders, by previous
+    and new tier."""
     return rfm.customer_tier_migration(marts(spark, data_dir).fact)

@@ -105,12 +105,14 @@ def segment(scored: DataFrame) -> DataFrame:
 
 
 def rfm_scores(metrics: DataFrame) -> DataFrame:
+    """The scores of ``score`` with the RFM inputs, one row per customer."""
     return score(metrics).select(
         "customer_id", "customer_name", "recency_days", "frequency_orders", "monetary_total",
         "recency_score", "frequency_score", "monetary_score", "rfm_score")
 
 
 def rfm_segments(metrics: DataFrame) -> DataFrame:
+    """Scores, segment, action priority and value score, one row per customer."""
     return segment(score(metrics)).select(
         "customer_id", "customer_name", "recency_score", "frequency_score", "monetary_score",
         "rfm_score", "rfm_segment", "action_priority", "customer_value_score")
@@ -143,6 +145,7 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
 
 
 def rfm_segment_summary(metrics: DataFrame) -> DataFrame:
+    """``segment_summary`` over the scored and segmented metrics."""
     return segment_summary(segment(score(metrics)))
 
 
