@@ -50,23 +50,17 @@ class WordEncoder:
     """Ids of whole texts as little-endian 32-bit integers.
 
     Words repeat, so frequent ones are encoded once and remembered, up to
-    ``MEMO_WORDS`` of them. As a broadcast value, one encoder with its memo
-    serves all tasks of a Python worker.
+    ``MEMO_WORDS`` of them.
     """
 
     def __init__(self, model: str):
-        self.model, self.tokenizer, self.memo = model, None, {}
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
 
-    def __reduce__(self):
-        return WordEncoder, (self.model,)
+        self.tokenizer, self.memo = Tokenizer.from_str(model), {}
+        self.tokenizer.encode_special_tokens = True
 
     def encode(self, text: str) -> bytes:
-        if self.tokenizer is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            from tokenizers import Tokenizer
-
-            self.tokenizer = Tokenizer.from_str(self.model)
-            self.tokenizer.encode_special_tokens = True
         parts = PARTS.findall(text)
         new = list(set(parts).difference(self.memo))
         if not new:
@@ -105,7 +99,7 @@ def write_token_files(docs: DataFrame, model: str, end_id: int = 0, bits: bool =
     order (null first, repeated ids side by side, ordered by text). A null text
     counts as empty: its document holds the end id alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(model))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
     ordered = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
 
@@ -113,7 +107,9 @@ def write_token_files(docs: DataFrame, model: str, end_id: int = 0, bits: bool =
         import zstandard
         from pyspark import TaskContext
 
-        encoder, compressor = shared.value, zstandard.ZstdCompressor(level=3)
+        kept = shared.value  # lives as long as the Python worker, so one memo serves all its tasks
+        encoder = kept.get("encoder") or kept.setdefault("encoder", WordEncoder(kept["model"]))
+        compressor = zstandard.ZstdCompressor(level=3)
         shard, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         number, doc_ids, parts = 0, [], []
 
@@ -159,10 +155,9 @@ def read_documents(files: DataFrame) -> DataFrame:
                 lengths = np.array(row["doc_lengths"], np.int64)
                 stops = np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([row["shard"]] * len(lengths), pa.int32()), pa.array([row["segment"]] * len(lengths), pa.int32()),
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(stops - lengths), pa.array(lengths),
+                    pa.array(row["doc_ids"], pa.int64()), pa.array(row["offset"] + stops - lengths), pa.array(lengths),
                     pa.array([ids[4 * (b - n):4 * b] for b, n in zip(stops.tolist(), lengths.tolist())], pa.binary())],
-                    ["shard", "segment", "doc_id", "start", "n_tokens", "ids"])
+                    ["doc_id", "start", "n_tokens", "ids"])
 
     # One row per segment: the running total stays small however long the texts are.
     before = Window.partitionBy("shard").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
@@ -171,9 +166,8 @@ def read_documents(files: DataFrame) -> DataFrame:
         "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("shard_start"))
     starts = (files.select("shard", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("offset"))
               .join(shards, "shard").select("shard", "segment", (F.col("offset") + F.col("shard_start")).alias("offset")))
-    rows = files.mapInArrow(documents, "shard int, segment int, doc_id long, start long, n_tokens long, ids binary")
-    return rows.join(starts, ["shard", "segment"]).select(
-        "doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    placed = files.join(starts, ["shard", "segment"])
+    return placed.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_model(path: str | None = None) -> str:
