@@ -51,7 +51,7 @@ def build_trie(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         node[-1] = number
     size = 4 * sum(map(len, keys)) + 1024
     base, check, value = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-    taken, free, queue = bytearray(size), 1, [(0, tree)]
+    taken, free, queue = bytearray(size), 257, [(0, tree)]
     taken[0] = 1
     wide = 0  # where the last state with several children went: fuller places before it are not tried again
     for state, node in queue:
@@ -61,7 +61,7 @@ def build_trie(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarr
         while taken[free]:
             free += 1
         first, offsets = min(node), [byte + 1 for byte in node]
-        place = max(0, free - first - 1, wide if len(offsets) > 1 else 0)
+        place = max(free - first - 1, wide if len(offsets) > 1 else 0)
         while any(taken[place + offset] for offset in offsets):
             place += 1
         if len(offsets) > 1:
