@@ -98,3 +98,46 @@ class RollingHash:
 def segment_ids(offsets: np.ndarray) -> np.ndarray:
     """For each element, which segment of ``offsets`` holds it."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``words`` words, and the number before each text
+    (len + 1 values). A shorter text has one shingle of all its words, one
+    without words has none. The blanks between words do not count."""
+    starts, ends, first = word_spans(data, offsets)
+    n = np.diff(first)
+    count = np.where(n > 0, np.maximum(n - words + 1, 1), 0)
+    before = np.concatenate([[0], np.cumsum(count)])
+    if not len(starts):
+        return np.zeros(0, np.uint64), before
+    word = RollingHash(data).spans(starts, ends)
+    at = np.arange(before[-1]) + np.repeat(first[:-1] - before[:-1], count)
+    last = np.repeat(first[1:], count)
+    hashes = np.zeros(len(at), np.uint64)
+    for k in range(words):
+        hashes *= BASE
+        hashes += np.where(at + k < last, word[np.minimum(at + k, len(word) - 1)], np.uint64(0))
+    return mix(hashes), before
+
+
+def grouped(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The groups of rows with equal values in ``column``, of rows sorted by it."""
+    held: list[pa.RecordBatch] = []
+    held_key = None
+
+    def joined() -> pa.RecordBatch:
+        return held[0] if len(held) == 1 else pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+    for batch in batches:
+        keys = batch.column(batch.schema.get_field_index(column)).to_numpy()
+        if not len(keys):
+            continue
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and held_key != keys[start]:
+                yield joined()
+                held = []
+            held.append(batch.slice(start, end - start))
+            held_key = keys[start]
+    if held:
+        yield joined()
