@@ -213,8 +213,9 @@ def exact_links(groups: DataFrame, plan: JoinPlan) -> DataFrame:
 def similarity_classes(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``text_id``
     (a hash of the text), ``class_id`` (the least doc_id of the documents it is
-    linked to, directly or through others) and ``n_links`` (other documents with a
-    similarity of 0.8 or more, copies included).
+    linked to, directly or through others), ``n_links`` (other documents with a
+    similarity of 0.8 or more, copies included) and ``first``: whether the row comes
+    first in its class, by doc_id and then by text_id.
 
     Texts shorter than five words count as one shingle. Copies of a text without
     words (null and empty are the same) are copies of each other. A null doc_id is
@@ -234,16 +235,26 @@ def similarity_classes(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFram
     texts = members.join(keyed.select("set_id", "at", "text"), ["set_id", "at"]).dropDuplicates(["set_id"])
     exact = scratch_table(exact_links(texts.select("set_id", "component", "copies", "text"), plan), "exact-links")
     classes = components(exact.select(F.col("set_id").alias("a"), F.col("label").alias("b"))).withColumnRenamed("id", "set_id")
-    named = classes.join(sets.select("set_id", "doc_id"), "set_id")
-    named = named.join(named.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component").select("set_id", "class_id")
+    named = classes.join(sets.select("set_id", "doc_id", "at"), "set_id")
+    named = named.join(named.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.min(F.struct("at", "set_id")).alias("least")),
+                       "component").select("set_id", "class_id", (F.col("least.set_id") == F.col("set_id")).alias("leads"))
     counts = exact.groupBy("set_id").agg(F.sum("links").alias("links"))
     found = (sets.join(named, "set_id", "left").join(counts, "set_id", "left")
-             .select("set_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+             .select("set_id", F.coalesce("class_id", "doc_id").alias("class_id"), "at", F.coalesce("leads", F.lit(True)).alias("leads"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return docs.select("doc_id", "set_id").join(found, "set_id").select(
-        "doc_id", F.col("set_id").alias("text_id"), "class_id", "n_links")
+    return keyed.select("doc_id", "set_id", F.col("at").alias("own")).join(found, "set_id").select(
+        "doc_id", F.col("set_id").alias("text_id"), "class_id", "n_links", (F.col("leads") & (F.col("own") == F.col("at"))).alias("first"))
+
+
+def keep_one_each(docs: DataFrame, plan: JoinPlan = JoinPlan()) -> DataFrame:
+    """The first document of every similarity class of ``docs``, columns unchanged."""
+    first = similarity_classes(docs, plan).where("first").select(
+        F.coalesce("doc_id", F.lit(FIRST)).alias("at"), "text_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(FIRST)).alias("at"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"))
+    return rows.join(first, ["at", "text_id"]).dropDuplicates(["at", "text_id"]).select("row.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return similarity_classes(spark.read.parquet(table_path(data_dir, "documents")))
+    return similarity_classes(spark.read.parquet(table_path(data_dir, "documents"))).drop("first")

@@ -19,7 +19,6 @@ different string, however often a passage repeats.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.llm.arrays import RollingHash, grouped, segment_ids, slices, text_bytes
 from orderlens.sources.raw import table_path
@@ -145,8 +145,8 @@ class Group:
         order = pc.sort_indices(pa.table({"doc_id": table.column("order"), "text": text}),
                                 [("doc_id", "ascending"), ("text", "ascending")])
         self.batch = pa.RecordBatch.from_arrays(
-            [table.column(name).take(order).combine_chunks() for name in ("doc_id", "order")]
-            + [text.take(order).combine_chunks().cast(pa.large_string())], ["doc_id", "order", "text"])
+            [table.column(name).take(order).combine_chunks() for name in ("row", "order")]
+            + [text.take(order).combine_chunks().cast(pa.large_string())], ["row", "order", "text"])
 
     def parts(self, length: int) -> Iterator[tuple]:
         """Slices that fit the processor's cache: first row, bytes, offsets and stretches."""
@@ -158,8 +158,9 @@ class Group:
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) without repeated text: ``doc_id``, ``kept`` (the
-    remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).
+    """``docs`` (``doc_id``, ``text``, ...) without repeated text: ``row`` (the other
+    columns), ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``
+    (removed runs).
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a
     document with a smaller ``doc_id``; strings are taken from the input, and text
@@ -167,7 +168,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ``doc_id`` comes first; rows with equal ids are separate documents, in the order
     of their texts, so of repeated rows the first keeps its text.
     """
-    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("order"), "text")
+    docs = docs.select(F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("row"),
+                       F.coalesce("doc_id", F.lit(-(1 << 63))).alias("order"), "text")
     n_groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
     docs = docs.withColumn("group", F.pmod(F.xxhash64("order", "text"), F.lit(n_groups))).repartition("group")
 
@@ -287,7 +289,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 pa.schema([("group", pa.int64()), ("start", pa.binary()), ("count", pa.binary())]))
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        schema = pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()),
+        schema = pa.schema([left.schema.field("row"), ("kept", pa.binary()), ("n_bytes", pa.int64()),
                             ("n_removed", pa.int64()), ("n_spans", pa.int64())])
         if not len(left):
             return schema.empty_table()
@@ -329,11 +331,27 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     nothing = F.lit(None).cast("binary")
     facts = again.select("group", "hashes", nothing.alias("start"), nothing.alias("count")).unionByName(
         firsts.select("group", nothing.alias("hashes"), "start", "count"))
-    return by_group.cogroup(facts.groupBy("group")).applyInArrow(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    results = StructType([docs.schema["row"]]).add("kept", "binary")
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        results = results.add(name, "long")
+    return by_group.cogroup(facts.groupBy("group")).applyInArrow(cut, results)
+
+
+def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``docs`` with repeated text removed from ``text``; the columns stay. A character
+    of which only some bytes remain goes too, and ``n_chars``, if there, is counted anew."""
+
+    def whole(kept: pa.Array) -> pa.Array:
+        return pa.array([x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
+
+    text = F.arrow_udf(whole, "string")("kept")
+    cut = remove_repeats(docs, length).select("row", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text")}
+    return cut.select(*[new[name].cast(kind).alias(name) if name in new else F.col("row")[name].alias(name)
+                        for name, kind in docs.dtypes])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without text that an earlier one has."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeats(docs.select("doc_id", "text")).select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
