@@ -32,8 +32,9 @@ from orderlens.llm.arrays import RollingHash, grouped, segment_ids, slices, text
 from orderlens.sources.raw import table_path
 
 ANCHOR_BYTES = 20
-GROUP_BYTES = 16 << 20
-SORTED_BYTES = 4 << 20  # text that gets one suffix array, as a rule
+GROUP_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20  # of all text, for each bucket of anchors
+SORTED_BYTES = 1 << 20  # text that gets one suffix array, as a rule
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,12 +46,12 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def stretches(rolling: RollingHash, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings of ``length`` bytes with a common anchor: the anchor's hash,
     the start of the first string and that of the last."""
-    if len(data) < length:
+    if offsets[-1] < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    least = sliding_least(RollingHash(data).windows(ANCHOR_BYTES), length - ANCHOR_BYTES + 1)
+    least = sliding_least(rolling.windows(ANCHOR_BYTES), length - ANCHOR_BYTES + 1)
     whole = np.ones(len(least), bool)  # strings within one text
     edge = (offsets[1:-1, None] - np.arange(1, length)).ravel()
     whole[edge[(edge >= 0) & (edge < len(whole))]] = False
@@ -110,7 +111,7 @@ def equal_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return order, np.cumsum(apart) - 1
 
 
-PIECES = [("bytes", np.uint8), ("sizes", np.uint16), ("owner", np.int64), ("group", np.int64), ("start", np.int64)]
+PIECES = [("bytes", np.uint8), ("hashes", np.uint64), ("sizes", np.uint16), ("owner", np.int64), ("group", np.int64), ("start", np.int64)]
 
 
 def _pack(**columns: np.ndarray) -> dict[str, bytes]:
@@ -123,11 +124,9 @@ def take_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return data[np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)]
 
 
-def first_places(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owner: np.ndarray, tie: np.ndarray,
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Of spans with equal bytes, those in the least document (``owner``, then
+def first_places(hashes: np.ndarray, owner: np.ndarray, tie: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of spans with equal hashes, those in the least document (``owner``, then
     ``tie``): their numbers, and for each the number of its different string."""
-    hashes = RollingHash(data).spans(starts, starts + sizes)
     by = np.lexsort((tie, owner, hashes))
     hashes, owner, tie = hashes[by], owner[by], tie[by]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
@@ -149,11 +148,12 @@ class Group:
             + [text.take(order).combine_chunks().cast(pa.large_string())], ["row", "order", "text"])
 
     def parts(self, length: int) -> Iterator[tuple]:
-        """Slices that fit the processor's cache: first row, bytes, offsets and stretches."""
+        """Slices that fit the processor's cache: first row, bytes, offsets, rolling hash and stretches."""
         row = 0
         for part in slices(self.batch, "text", 1 << 18):
             data, offsets = text_bytes(part.column(2))
-            yield row, data, offsets, *stretches(data, offsets, length)
+            rolling = RollingHash(data)
+            yield row, data, offsets, rolling, *stretches(rolling, offsets, length)
             row += len(part)
 
 
@@ -171,15 +171,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.select(F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("row"),
                        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("order"), "text")
     n_groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
+    n_buckets = n_groups * GROUP_BYTES // BUCKET_BYTES + 1
     docs = docs.withColumn("group", F.pmod(F.xxhash64("order", "text"), F.lit(n_groups))).repartition("group")
 
     def buckets(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(20)) % np.uint64(n_groups)
+        return (hashes >> np.uint64(20)) % np.uint64(n_buckets)
 
     def anchors(table: pa.Table) -> pa.Table:
         group = Group(table)
         seen, rows = [], []
-        for row, _, offsets, hashes, first, _ in group.parts(length):
+        for row, _, offsets, _, hashes, first, _ in group.parts(length):
             seen.append(hashes)
             rows.append(np.searchsorted(offsets, first, "right") + row)
         hashes, rows = np.concatenate(seen or [np.zeros(0, np.uint64)]), np.concatenate(rows or [np.zeros(0, np.int64)])
@@ -215,25 +216,26 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         known = np.sort(np.frombuffer(b"".join(right.column("hashes").to_pylist()), np.uint64))
         ids = group.batch.column(1).to_numpy()
         texts, table = [], []
-        for row, data, offsets, hashes, first, last in group.parts(length):
+        for row, data, offsets, rolling, hashes, first, last in group.parts(length):
             at = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
             if at.any():
                 first, sizes = first[at], last[at] - first[at] + length
                 doc = np.searchsorted(offsets, first, "right") - 1
                 texts.append(take_spans(data, first, sizes))
-                table.append(np.stack([hashes[at].view(np.int64), sizes, doc + row, first - offsets[doc]]))
+                table.append(np.stack([hashes[at].view(np.int64), rolling.spans(first, first + sizes).view(np.int64), sizes, doc + row,
+                                       first - offsets[doc]]))
         if not table:
             return schema.empty_table()
-        text, (anchor, sizes, row, start) = np.concatenate(texts), np.concatenate(table, axis=1)
+        text, (anchor, whole, sizes, row, start) = np.concatenate(texts), np.concatenate(table, axis=1)
         starts = np.cumsum(sizes) - sizes
-        kept, _ = first_places(text, starts, sizes, ids[row], row)
+        kept, _ = first_places(whole, ids[row], row)
         bucket = buckets(anchor[kept].view(np.uint64)).astype(np.int64)
         by = np.argsort(bucket, kind="stable")
         found = []
         for part in np.split(by, np.flatnonzero(np.diff(bucket[by])) + 1):
             k = kept[part]
             found.append({"bucket": int(bucket[part[0]])} | _pack(
-                anchor=anchor[k], bytes=take_spans(text, starts[k], sizes[k]), sizes=sizes[k].astype(np.uint16),
+                anchor=anchor[k], bytes=take_spans(text, starts[k], sizes[k]), hashes=whole[k], sizes=sizes[k].astype(np.uint16),
                 owner=ids[row[k]], group=np.full(len(k), number), start=(row[k] << 32) | start[k]))
         return pa.Table.from_pylist(found, schema)
 
@@ -241,6 +243,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for rows in grouped(batches, "bucket"):
             read = {name: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
                     for name, kind in [("anchor", np.uint64), *PIECES]}
+            read["bytes"] = np.append(read["bytes"], np.uint8(0))  # so that a byte follows each piece
             sizes = read["sizes"].astype(np.int64)
             starts = np.cumsum(sizes) - sizes
             # A large bucket is cut by anchors, which never share a string.
@@ -252,15 +255,14 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def owned_places(read: dict, some: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
         tie = (read["group"] << 40) | (read["start"] >> 32)
-        kept, string = first_places(read["bytes"], starts[some], sizes[some], read["owner"][some], tie[some])
+        kept, string = first_places(read["hashes"][some], read["owner"][some], tie[some])
         kept = some[kept]
         one = np.flatnonzero(np.concatenate([[True], string[1:] != string[:-1]]))  # each string once
         size, begin = sizes[kept[one]], starts[kept[one]]
         # No byte of UTF-8 is 255, so one more than each byte leaves 0 for the ends.
-        text = take_spans(np.concatenate([read["bytes"] + np.uint8(1), np.zeros(1, np.uint8)]),
-                          np.stack([begin, np.full(len(begin), len(read["bytes"]))], 1).ravel(),
-                          np.stack([size, np.ones(len(size), np.int64)], 1).ravel())
         bounds = np.concatenate([[0], np.cumsum(size + 1)])
+        text = take_spans(read["bytes"], begin, size + 1) + np.uint8(1)
+        text[bounds[1:] - 1] = 0
         order, equal = equal_prefixes(text, length)
         piece = segment_ids(bounds)[order]
         place = order - bounds[piece]
@@ -299,7 +301,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         known, by = np.sort(known), np.argsort(start)
         start, count = start[by], count[by].astype(np.int64)
         kept, sums = [], []
-        for row, data, offsets, hashes, first, last in group.parts(length):
+        for row, data, offsets, _, hashes, first, last in group.parts(length):
             gone = np.zeros(len(data) + 1, np.int32)  # strings that begin here or end before here
             at = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes if len(known) else slice(0, 0)
             np.add.at(gone, first[at], 1)
@@ -325,7 +327,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     seen = by_group.applyInArrow(anchors, "bucket long, group long, hashes binary, several binary")
     again = (seen.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, "group long, hashes binary"))
     sent = by_group.cogroup(again.groupBy("group")).applyInArrow(
-        pieces, "bucket long, anchor binary, bytes binary, sizes binary, owner binary, group binary, start binary")
+        pieces, "bucket long, anchor binary, bytes binary, hashes binary, sizes binary, owner binary, group binary, start binary")
     firsts = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         owned, "group long, start binary, count binary")
     nothing = F.lit(None).cast("binary")
