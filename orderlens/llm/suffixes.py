@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from orderlens.llm.arrays import RollingHash, grouped, segment_ids, slices, text_bytes
 from orderlens.sources.raw import table_path
@@ -111,7 +112,7 @@ def equal_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return order, np.cumsum(apart) - 1
 
 
-PIECES = [("bytes", np.uint8), ("hashes", np.uint64), ("sizes", np.uint16), ("owner", np.int64), ("group", np.int64), ("start", np.int64)]
+PIECES = [("part", np.uint16), ("sizes", np.uint16), ("owner", np.int64), ("group", np.int64), ("start", np.int64)]
 
 
 def _pack(**columns: np.ndarray) -> dict[str, bytes]:
@@ -209,13 +210,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column(1), pa.array(found, pa.binary())], ["group", "hashes"])
 
     def pieces(left: pa.Table, right: pa.Table) -> pa.Table:
-        schema = pa.schema([("bucket", pa.int64())] + [(name, pa.binary()) for name in ["anchor", *dict(PIECES)]])
+        schema = pa.schema([("bucket", pa.int64())] + [(name, pa.binary()) for name in ["bytes", *dict(PIECES)]])
         if not len(left) or not len(right):
             return schema.empty_table()
         group, number = Group(left), left.column("group")[0].as_py()
         known = np.sort(np.frombuffer(b"".join(right.column("hashes").to_pylist()), np.uint64))
         ids = group.batch.column(1).to_numpy()
-        texts, table = [], []
+        texts, table, shrink = [], [], ZstdCompressor(level=1).compress
         for row, data, offsets, rolling, hashes, first, last in group.parts(length):
             at = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
             if at.any():
@@ -235,27 +236,30 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for part in np.split(by, np.flatnonzero(np.diff(bucket[by])) + 1):
             k = kept[part]
             found.append({"bucket": int(bucket[part[0]])} | _pack(
-                anchor=anchor[k], bytes=take_spans(text, starts[k], sizes[k]), hashes=whole[k], sizes=sizes[k].astype(np.uint16),
-                owner=ids[row[k]], group=np.full(len(k), number), start=(row[k] << 32) | start[k]))
+                part=(anchor[k] >> 4).astype(np.uint16), sizes=sizes[k].astype(np.uint16), owner=ids[row[k]],
+                group=np.full(len(k), number), start=(row[k] << 32) | start[k])
+                | {"bytes": shrink(take_spans(text, starts[k], sizes[k]).tobytes())})
         return pa.Table.from_pylist(found, schema)
 
     def owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches, "bucket"):
-            read = {name: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-                    for name, kind in [("anchor", np.uint64), *PIECES]}
-            read["bytes"] = np.append(read["bytes"], np.uint8(0))  # so that a byte follows each piece
+            read = {name: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in PIECES}
+            texts = [*map(ZstdDecompressor().decompress, rows.column("bytes").to_pylist()), b"\0"]  # a byte follows each piece
+            read["bytes"] = np.frombuffer(b"".join(texts), np.uint8)
             sizes = read["sizes"].astype(np.int64)
             starts = np.cumsum(sizes) - sizes
             # A large bucket is cut by anchors, which never share a string.
-            part = (read["anchor"] >> np.uint64(8)) % np.uint64(len(read["bytes"]) // SORTED_BYTES + 1)
+            part = read["part"] % np.uint16(min(len(read["bytes"]) // SORTED_BYTES + 1, 65535))
             for number in range(int(part.max()) + 1):
                 some = np.flatnonzero(part == number)
                 if len(some):
                     yield from owned_places(read, some, starts, sizes)
 
     def owned_places(read: dict, some: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ends = np.cumsum(sizes[some])
+        hashes = RollingHash(take_spans(read["bytes"], starts[some], sizes[some])).spans(ends - sizes[some], ends)
         tie = (read["group"] << 40) | (read["start"] >> 32)
-        kept, string = first_places(read["hashes"][some], read["owner"][some], tie[some])
+        kept, string = first_places(hashes, read["owner"][some], tie[some])
         kept = some[kept]
         one = np.flatnonzero(np.concatenate([[True], string[1:] != string[:-1]]))  # each string once
         size, begin = sizes[kept[one]], starts[kept[one]]
@@ -327,7 +331,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     seen = by_group.applyInArrow(anchors, "bucket long, group long, hashes binary, several binary")
     again = (seen.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, "group long, hashes binary"))
     sent = by_group.cogroup(again.groupBy("group")).applyInArrow(
-        pieces, "bucket long, anchor binary, bytes binary, hashes binary, sizes binary, owner binary, group binary, start binary")
+        pieces, "bucket long, bytes binary, part binary, sizes binary, owner binary, group binary, start binary")
     firsts = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         owned, "group long, start binary, count binary")
     nothing = F.lit(None).cast("binary")
