@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from orderlens.plans.marts import Marts
 from orderlens.settings import DEFAULT, Settings
-from orderlens.sources.raw import RawTables, table_path
-from orderlens.sources.store import TableStore, stored_bytes
+from orderlens.sources.raw import RawTables
+from orderlens.sources.store import TableStore
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -17,26 +17,16 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables.load(spark, data_dir)
 
 
-# Above this much raw order and payment data, a report that reads the marts in
-# several sections writes them once; below it, rebuilding them is cheaper.
-MATERIALIZE_ABOVE_BYTES = 1 << 30
-
-
 def marts(spark: SparkSession, data_dir: str, s: Settings = DEFAULT, materialize: bool = False) -> Marts:
-    """Dimension and fact over the raw tables in ``data_dir``: lazy plans, or,
-    for reports that read them several times and inputs large enough for the
-    rebuilds to cost more than one write, materialized once."""
+    """Dimension and fact over the raw tables in ``data_dir``: lazy plans, or, for
+    reports that read them several times, tables written once."""
     built = Marts.build(raw_tables(spark, data_dir), s)
-    if materialize:
-        size = sum(stored_bytes(spark, table_path(data_dir, t)) for t in ("raw_orders", "raw_payments"))
-        if size > MATERIALIZE_ABOVE_BYTES:
-            return built.materialized()
-    return built
+    return built.materialized() if materialize else built
 
 
 # Version of the layout of state kept across runs (stored tables, stream
 # checkpoints); raising it makes jobs start from fresh state.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def dataset_store(spark: SparkSession, data_dir: str, area: str) -> TableStore:

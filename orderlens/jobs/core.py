@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.jobs.common import dataset_store, marts, raw_tables
 from orderlens.plans import marts as star
 from orderlens.plans import staging, summary
-from orderlens.sources.raw import read_raw
+from orderlens.sources.raw import load_csv, read_raw
 from orderlens.sources.store import publish_view
 
 
+def load_seed(spark: SparkSession, data_dir: str, path: str, name: str) -> DataFrame:
+    """Load the CSV export of table ``name`` and store it as a seed, replacing the previous
+    version whole."""
+    return dataset_store(spark, data_dir, "warehouse").publish(load_csv(spark, path, name), f"seeds/{name}")
+
+
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged customers as a view recomputed on read."""
     return publish_view(staging.stage_customers(read_raw(spark, data_dir, "raw_customers")), "stg_customers")
@@ -77,7 +83,8 @@ def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the business summary and store it as a table."""
+    """Build the business summary and store it as a table; its rows come back in order."""
     m = marts(spark, data_dir, materialize=True)
-    return dataset_store(spark, data_dir, "warehouse").publish(summary.business_summary(m.fact, m.dimension),
-                                                 "mart_business_summary")
+    stored = dataset_store(spark, data_dir, "warehouse").publish(
+        summary.business_summary(m.fact, m.dimension), "mart_business_summary")
+    return summary.in_summary_order(stored)

@@ -40,7 +40,7 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     updates with an invalid status or an unknown order."""
     store = dataset_store(spark, data_dir, "order_status")
     base = history.current_orders(read_raw(spark, data_dir, "raw_orders"))
-    table = store.read("orders_current") if store.exists("orders_current") else base
+    table = history.with_applied_statuses(base, store.read("orders_current")) if store.exists("orders_current") else base
     valid, bad = history.split_status_updates(base, read_raw(spark, data_dir, "order_status_updates"))
     store.write(bad, "quarantine_status_updates")
     merged = store.publish(history.apply_status_updates(table, valid), "orders_current")

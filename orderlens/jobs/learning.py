@@ -29,6 +29,6 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster RFM customers into ``k`` groups on standardised recency, frequency and monetary
-    value; Lloyd iterations run until the centres move less than ``tol`` (or ``max_iter``)."""
+    value; Lloyd iterations run until the centres move less than ``tol``."""
     m = marts(spark, data_dir)
     return learning.customer_kmeans_segments(rfm.rfm_metrics(m.fact, m.dimension, m.settings))

@@ -3,7 +3,8 @@
 A run is an ordered list of steps. Each step stores its table through the
 versioned store and then records a marker for the run; restarting a stopped
 or failed run (same run name) skips the steps already marked and resumes at
-the first one that did not finish. The result is the run log: one row per
+the first one that did not finish. After a finished run, the same name starts
+a new one, which builds every step again. The result is the run log: one row per
 step with its status and the row count of the table it stored.
 """
 
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from orderlens.jobs.common import dataset_store, raw_tables
 from orderlens.plans import cohorts, dashboard, marts, quality, rfm, staging, summary
 from orderlens.settings import DEFAULT, Settings
-from orderlens.sources.raw import RawTables
-from orderlens.sources.store import TableStore, publish_view
+from orderlens.sources.raw import RawTables, load_csv, seed_path
+from orderlens.sources.schemas import SCHEMAS
+from orderlens.sources.store import TableStore, publish_view, stored_bytes
 
 
 @dataclass
@@ -31,11 +33,14 @@ class Step:
 
 
 def run_steps(store: TableStore, run_name: str, steps: list[Step]) -> DataFrame:
-    """Run the steps not yet marked for ``run_name``; return the run log."""
+    """Run the steps that the unfinished run of ``run_name`` has not marked, or all of
+    them in a new run; return the run log."""
     spark = store.spark
+    finished = f"runs/{run_name}/finished"
+    number = store.read(finished).first()[0] + 1 if store.exists(finished) else 0
     logs = []
     for i, step in enumerate(steps):
-        marker = f"runs/{run_name}/{i:02d}_{step.name}"
+        marker = f"runs/{run_name}/{number:06d}/{i:02d}_{step.name}"
         status = "reused"
         if not store.exists(marker):
             store.write(step.build(), step.table)
@@ -44,6 +49,7 @@ def run_steps(store: TableStore, run_name: str, steps: list[Step]) -> DataFrame:
         logs.append(store.read(step.table).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(i).alias("step_order"), F.lit(step.name).alias("step"), F.lit(step.table).alias("table"),
             F.lit(status).alias("status"), "rows"))
+    store.write(spark.createDataFrame([(number,)], "run long"), finished)
     return reduce(DataFrame.unionByName, logs)
 
 
@@ -103,14 +109,15 @@ def daily_analytics_refresh(spark: SparkSession, data_dir: str, run_name: str |
 
 def weekly_full_refresh(spark: SparkSession, data_dir: str, run_name: str | None = None,
                         s: Settings = DEFAULT) -> DataFrame:
-    """Land the sources (valid rows, and quarantined rows with their reason),
+    """Load the seed files, land the sources (valid rows, and quarantined rows with their reason),
     rebuild every model from scratch, including the business summary, and run
     all tests. Models read the sources as delivered, as the daily run does, so
     that the tests still see and report bad rows."""
     store = dataset_store(spark, data_dir, "warehouse")
     raw = raw_tables(spark, data_dir)
     checked = quality.validate_rows(raw)
-    land = []
+    land = [Step(f"seed_{name}", f"seeds/{name}", lambda name=name: load_csv(spark, seed_path(data_dir, name), name))
+            for name in SCHEMAS if stored_bytes(spark, seed_path(data_dir, name))]
     for name, df in checked.items():
         land.append(Step(f"land_{name}", f"landed/{name}",
                          (lambda df=df: df.where(F.col("_reason").isNull()).drop("_reason"))))

@@ -35,9 +35,9 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the cohort report and store it as a table."""
+    """Build the cohort report and store it as a table; its rows come back in order."""
     report = cohorts.cohort_report(marts(spark, data_dir, materialize=True).fact)
-    return dataset_store(spark, data_dir, "warehouse").publish(report, "analytics_customer_cohorts")
+    return cohorts.in_cohort_order(dataset_store(spark, data_dir, "warehouse").publish(report, "analytics_customer_cohorts"))
 
 
 def cohort_data_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,12 @@ def cohort_data_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset_store(spark, data_dir, "warehouse").publish(failures, "test_results/assert_cohorts_has_data")
 
 
+def cohort_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort month and payment mix of the first order: customers, their share, and how many
+    bought again in a later month, next to the cohort's own rate."""
+    return cohorts.cohort_payment_mix(marts(spark, data_dir).fact)
+
+
 def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: completed revenue and customers in their first buying month versus returning
     customers."""
@@ -80,9 +86,9 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the RFM report and store it as a table."""
+    """Build the RFM report and store it as a table; its rows come back in order."""
     report = rfm.rfm_report(_metrics(spark, data_dir))
-    return dataset_store(spark, data_dir, "warehouse").publish(report, "analytics_rfm_segmentation")
+    return rfm.in_rfm_order(dataset_store(spark, data_dir, "warehouse").publish(report, "analytics_rfm_segmentation"))
 
 
 def customer_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +133,7 @@ def kpi_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the executive dashboard as a view recomputed on read."""
+    """Publish the executive dashboard as a view over a dimension and fact stored for it."""
     m = marts(spark, data_dir, materialize=True)
     return publish_view(dashboard.executive_dashboard(m.fact, m.dimension), "analytics_executive_dashboard")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import calendar, labels
 from orderlens.functions.money import mean, money, pct, ratio
 from orderlens.operators.stack import stack_reports
+from orderlens.plans.dashboard import with_payment_mix
 from orderlens.settings import DEFAULT, Settings
 
 
@@ -95,6 +96,25 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     )
 
 
+def cohort_payment_mix(fact: DataFrame) -> DataFrame:
+    """Per cohort month and payment mix of the customers' first orders: customers, their
+    share of the cohort, and how many have a completed order in a later month, next to
+    the whole cohort's rate."""
+    paid = with_payment_mix(completed_fact(fact))
+    mix = F.when(F.col("total_order_amount") > 0, F.col("payment_mix")).otherwise(F.lit("No Payment"))
+    first = F.struct(F.col("order_date").isNull(), "order_date", F.col("order_id").isNull(), "order_id", mix.alias("mix"))
+    month = calendar.month_start
+    buyers = paid.groupBy("customer_id").agg(
+        month(F.min("order_date")).alias("cohort_month"), month(F.max("order_date")).alias("_last"), F.min(first).alias("_first"))
+    g = buyers.groupBy("cohort_month", F.col("_first.mix").alias("payment_mix")).agg(
+        F.count("*").alias("customers"), F.count_if(F.col("_last") > F.col("cohort_month")).alias("retained_customers"))
+    cohort = Window.partitionBy("cohort_month")
+    g = g.withColumns({"_size": F.sum("customers").over(cohort), "_retained": F.sum("retained_customers").over(cohort)})
+    return g.select("cohort_month", "payment_mix", "customers", pct("customers", "_size").alias("share_pct"), "retained_customers",
+                    pct("retained_customers", "customers").alias("retention_rate"),
+                    pct("_retained", "_size").alias("cohort_retention_rate"))
+
+
 def cohort_summary(fact: DataFrame) -> DataFrame:
     """Per cohort month: size, mean orders and lifetime value, revenue, mean
     lifespan, and one-time / repeat / loyal buyer counts and shares."""
@@ -146,7 +166,12 @@ def cohort_report(fact: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         F.col("avg_customer_ltv").alias("avg_revenue_per_customer"),
     )
     out = stack_reports([ret, summ], COHORT_REPORT_SCHEMA, {"generated_at": F.lit(s.run_ts)})
-    return out.orderBy(F.asc_nulls_first("cohort_month"), F.asc_nulls_first("period_number"))
+    return in_cohort_order(out)
+
+
+def in_cohort_order(report: DataFrame) -> DataFrame:
+    """The cohort report by cohort, then period; a cohort's summary row comes first."""
+    return report.orderBy(F.asc_nulls_first("cohort_month"), F.asc_nulls_first("period_number"))
 
 
 def cohort_data_test(report: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import calendar
 from orderlens.functions.money import money, pct
-from orderlens.operators.joins import join_small
 from orderlens.operators.sequence import sessionize
 
 BROWSE_EVENTS = ["page_view", "product_view"]
@@ -53,7 +52,7 @@ def category_monthly_revenue(order_lines: DataFrame, products: DataFrame, raw_or
     """Line revenue and units per month of order date and product category
     (unknown products and NULL categories under category NULL)."""
     lines = order_lines.join(order_dates(raw_orders), "order_id")
-    lines = join_small(lines, products.select("product_id", "category"), "product_id", "left")
+    lines = lines.join(products.select("product_id", "category"), "product_id", "left")
     return lines.groupBy(calendar.month_start(F.col("_order_date")).alias("order_month"), "category").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("long").alias("units"),

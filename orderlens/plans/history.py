@@ -104,6 +104,17 @@ def current_orders(raw_orders: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("status_received_at"))
 
 
+def with_applied_statuses(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """The current orders with the status changes that ``stored`` already has, so that
+    newly landed orders join the table."""
+    applied = stored.where(F.col("status_changed_at").isNotNull()).select(
+        "order_id", F.struct("status", "status_changed_at", "status_received_at").alias("_s"))
+    changed = F.col("_s").isNotNull()
+    return orders.join(applied, "order_id", "left").select("order_id", "user_id", "order_date", *[
+        F.when(changed, F.col("_s")[name]).otherwise(F.col(name)).alias(name)
+        for name in ("status", "status_changed_at", "status_received_at")])
+
+
 def split_status_updates(orders: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid updates (accepted status, known order) and quarantined ones with a reason."""
     known = orders.select(F.col("order_id").alias("_known")).withColumn("_is_known", F.lit(True))
@@ -177,7 +188,8 @@ def refresh_fact(stored: DataFrame | None, raw: RawTables, hwm: datetime | None,
     new = landed_between(raw, hwm, run_ts)
     k0 = new.orders.select("id").unionByName(new.payments.select(F.col("order_id").alias("id")))
     c0 = new.orders.select(F.col("user_id").alias("cid")).unionByName(new.customers.select(F.col("id").alias("cid")))
-    c1 = c0.unionByName(_in(upto.orders, "id", k0).select(F.col("user_id").alias("cid")))
+    c0 = c0.where("cid is not null")  # no customer links orders without one
+    c1 = c0.unionByName(_in(upto.orders, "id", k0).select(F.col("user_id").alias("cid")).where("cid is not null"))
     k1 = k0.unionByName(_in(upto.orders, "user_id", c1).select("id"))
     orders_k1 = _in(upto.orders, "id", k1)
     c2 = c1.unionByName(orders_k1.select(F.col("user_id").alias("cid")))

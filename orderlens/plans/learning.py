@@ -168,21 +168,26 @@ def monthly_revenue_forecast(fact: DataFrame, months_ahead: int = 3) -> DataFram
     )
 
 
-def customer_kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50,
+def customer_kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7,
                              tol: float = 1e-6) -> DataFrame:
     """Cluster RFM customers into ``k`` groups on standardised recency,
     frequency and monetary value; Lloyd iterations run until the centres move
-    less than ``tol`` (or ``max_iter``)."""
+    less than ``tol``."""
     feats = metrics.select(
         "customer_id", "customer_name", "recency_days", "frequency_orders", "monetary_total",
         F.col("recency_days").cast("double").alias("_r"), F.col("frequency_orders").cast("double").alias("_f"),
         # signed log: spend is heavy-tailed and can be negative after refunds
         (F.signum("monetary_total") * F.log1p(F.abs(F.col("monetary_total").cast("double")))).alias("_m"))
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="cluster"),
-    ]).fit(feats)
+    steps = 50
+    while True:
+        model = Pipeline(stages=[
+            VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+            KMeans(k=k, seed=seed, maxIter=steps, tol=tol, featuresCol="features", predictionCol="cluster"),
+        ]).fit(feats)
+        if model.stages[-1].summary.numIter < steps:
+            break
+        steps *= 4  # stopped before the centres came to rest
     return model.transform(feats).select(
         "customer_id", "customer_name", "recency_days", "frequency_orders", "monetary_total",
         F.col("cluster").cast("int").alias("cluster"))

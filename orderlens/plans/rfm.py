@@ -192,10 +192,17 @@ def rfm_report(metrics: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         F.col("customers_percentage").alias("total_coupon_value"),
     )
     out = stack_reports([detail, summ], RFM_REPORT_SCHEMA, {"generated_at": F.lit(s.run_ts)})
-    return out.orderBy(
+    return in_rfm_order(out)
+
+
+def in_rfm_order(report: DataFrame) -> DataFrame:
+    """The RFM report by analysis type, business priority and falling value score. The
+    customer id settles ties, so that a range sort can spread equal scores."""
+    return report.orderBy(
         F.asc_nulls_first("analysis_type"),
         labels.ordinal(F.col("action_priority"), labels.ACTION_PRIORITY_ORDER),
         F.desc_nulls_last("customer_value_score"),
+        F.asc_nulls_first("customer_id"),
     )
 
 

@@ -129,5 +129,10 @@ def business_summary(fact: DataFrame, dimension: DataFrame, s: Settings = DEFAUL
     )
     out = stack_reports([monthly, top], BUSINESS_SUMMARY_SCHEMA,
                         {"report_generated_at": F.lit(s.run_ts)})
-    return out.orderBy(F.asc_nulls_first("report_type"), F.asc_nulls_first("period"))
+    return in_summary_order(out)
+
+
+def in_summary_order(report: DataFrame) -> DataFrame:
+    """The business summary by report type, then period."""
+    return report.orderBy(F.asc_nulls_first("report_type"), F.asc_nulls_first("period"))
 

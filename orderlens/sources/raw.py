@@ -23,12 +23,19 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def seed_path(data_dir: str, name: str) -> str:
+    """Where the CSV export of a seed table lies: a file, or a folder of files."""
+    return f"{data_dir.rstrip('/')}/seeds/{name}.csv"
+
+
 def load_csv(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
     """Load a raw table (or a seed) exported as CSV, typed by the declared schema.
 
     Timestamps in the file are read as UTC instants in ISO form. Text is kept
     exactly as written: blanks are not trimmed, an empty quoted field is an
-    empty string and an empty unquoted field is NULL.
+    empty string and an empty unquoted field is NULL. Quotes inside a quoted field
+    are doubled, and it may hold line breaks. A value that does not fit its type
+    fails the load.
     """
     return (
         spark.read.schema(SCHEMAS[name])
@@ -36,7 +43,10 @@ def load_csv(spark: SparkSession, path: str, name: str, header: bool = True) ->
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-        .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("nullValue", "\0")  # else an empty string would count as NULL too
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
         .csv(path)
     )
 

@@ -6,7 +6,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.store import TableStore, is_directory
@@ -30,12 +29,6 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | No
     return reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(folder)
 
 
-def row_fingerprint(cols: list[str]):
-    """A 128-bit fingerprint of a whole row, so de-duplication state keeps two
-    longs per row instead of the row."""
-    return [F.xxhash64(*cols).alias("_fp1"), F.hash(*[F.col(c) for c in reversed(cols)]).alias("_fp2")]
-
-
 class BatchLog:
     """Records which micro-batches a sink has fully committed.
 

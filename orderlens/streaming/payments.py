@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.plans import staging
-from orderlens.streaming.common import read_stream, row_fingerprint
+from orderlens.streaming.common import read_stream
 
 RAW_COLUMNS = ["id", "order_id", "payment_method", "amount", "ingested_at"]
 STAGED_COLUMNS = ["payment_id", "order_id", "payment_method", "amount", "amount_usd", "payment_category",
@@ -17,10 +17,10 @@ def split_payment_stream(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Staged rows and quarantined rows of a raw payment stream.
 
     Exact repeats (at-least-once delivery) are removed by a stateful
-    de-duplication on a fingerprint of the whole row; rows without id or
+    de-duplication on all raw columns (NULL equals NULL); rows without id or
     amount go to quarantine with a reason.
     """
-    unique = raw.select("*", *row_fingerprint(RAW_COLUMNS)).dropDuplicates(["_fp1", "_fp2"]).drop("_fp1", "_fp2")
+    unique = raw.dropDuplicates(RAW_COLUMNS)
     ok = F.col("id").isNotNull() & F.col("amount").isNotNull()
     staged = unique.where(ok).select(*staging.staged_payment_columns(), "ingested_at")
     quarantined = unique.where(~ok).withColumn(

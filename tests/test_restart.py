@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.jobs.refresh import Step, run_steps
-from orderlens.operators.joins import join_small
 from orderlens.sources.store import TableStore
 
 
@@ -43,11 +42,3 @@ def test_uncommitted_version_is_ignored(spark):
     spark.range(9).write.parquet(f"{root}/t/v99999999999999999999-stopped")
     os.remove(f"{root}/t/v99999999999999999999-stopped/_SUCCESS")
     assert store.read("t").count() == 4
-
-
-def test_join_small_paths_agree(spark):
-    big = spark.range(1000).select((F.col("id") % 37).alias("k"), F.col("id"))
-    small = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    broadcast = join_small(big, small, "k", "left", max_rows=100)
-    shuffled = join_small(big, small, "k", "left", max_rows=10)
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
