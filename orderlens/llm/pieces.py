@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from orderlens.sources.raw import table_path
 
 MARKER = "▁"
-MEMO_PARTS = 1_000_000
+MEMO_PARTS = 250_000
 
 
 def log_scores(scores: list[float]) -> np.ndarray:
@@ -113,7 +113,7 @@ class Encoder(dict):
         super().__init__()
         self.tables = tables
         self.base, self.check, self.value, self.scores = (
-            tables[name].tolist() for name in ("base", "check", "value", "scores"))
+            memoryview(tables[name]) for name in ("base", "check", "value", "scores"))
 
     def __missing__(self, part: str) -> bytes:
         ids: list[int] = []
