@@ -184,8 +184,8 @@ def decode(ids: Column, tables: dict, spark: SparkSession) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece = shared.value.__getitem__
         for lists in batches:
-            flat, ends = lists.flatten().to_pylist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-            yield pa.array([b"".join(map(piece, flat[a:b])).decode("utf-8", "replace")[1:] if known else None
+            flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+            yield pa.array([b"".join(map(piece, flat[a:b].tolist())).decode("utf-8", "replace")[1:] if known else None
                             for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(texts, "string")(ids)
