@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from orderlens.sources.raw import table_path
 
 MARKER = "▁"
 MEMO_PARTS = 250_000
+CODED = "_orderlens_pieces"  # holds the coded text until its fields become columns
 
 
 def log_scores(scores: list[float]) -> np.ndarray:
@@ -160,19 +162,39 @@ class Encoder(dict):
         return ids[::-1]
 
 
+def encode_texts(texts: pa.Array, encoder: Encoder) -> Iterator[bytes]:
+    """The ids of each text, one after the other."""
+    split = re.compile(encoder.tables["parts"]).finditer
+    for text in texts:
+        text = text.as_py()
+        yield b"".join([encoder[part[0]] for part in split(" " + text)]) if text else b""
+
+
+def decode_ids(ids: np.ndarray, raw: list[bytes]) -> str:
+    """The text of one list of ids."""
+    return b"".join(map(raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
+def as_lists(rows: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
+def shared_encoder(shared: Broadcast) -> Encoder:
+    """The Python worker's encoder: one memo serves all its tasks."""
+    kept = shared.value
+    if "encoder" not in kept:
+        kept["encoder"] = Encoder(kept["tables"])
+    return kept["encoder"]
+
+
 def encode(text: Column, tables: dict, spark: SparkSession) -> Column:
     """The ids of each whole text (array<int>; null and empty texts have none)."""
     shared = spark.sparkContext.broadcast({"tables": tables})
 
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kept = shared.value  # lives as long as the Python worker, so one memo serves all its tasks
-        encoder = kept.get("encoder") or Encoder(kept["tables"])
-        kept["encoder"] = encoder
-        split = re.compile(kept["tables"]["parts"]).findall
         for texts in batches:
-            rows = [b"".join(map(encoder.__getitem__, split(" " + t))) if (t := text.as_py()) else b"" for text in texts]
-            ends = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+            yield as_lists(list(encode_texts(texts, shared_encoder(shared))))
 
     return F.arrow_udf(ids, "array<int>")(text)
 
@@ -182,11 +204,9 @@ def decode(ids: Column, tables: dict, spark: SparkSession) -> Column:
     shared = spark.sparkContext.broadcast(tables["raw"])
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        piece = shared.value.__getitem__
         for lists in batches:
-            flat, ends = lists.flatten().to_numpy(zero_copy_only=False), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-            yield pa.array([b"".join(map(piece, flat[a:b].tolist())).decode("utf-8", "replace")[1:] if known else None
-                            for a, b, known in zip([0, *ends], ends, lists.is_valid().to_pylist())], pa.string())
+            yield pa.array([decode_ids(row.values.to_numpy(), shared.value) if row.is_valid else None for row in lists],
+                           pa.string())
 
     return F.arrow_udf(texts, "string")(ids)
 
@@ -194,12 +214,23 @@ def decode(ids: Column, tables: dict, spark: SparkSession) -> Column:
 def add_pieces(docs: DataFrame, tables: dict) -> DataFrame:
     """``docs`` with ``token_ids``, ``n_tokens`` and ``restored``: whether decoding
     the ids gives the text again (a null text counts as empty). Columns of these
-    names that ``docs`` already has are replaced."""
-    spark = docs.sparkSession
-    coded = docs.withColumn("token_ids", encode(F.col("text"), tables, spark))
-    return coded.withColumns({
-        "n_tokens": F.size("token_ids"),
-        "restored": decode(F.col("token_ids"), tables, spark) == F.coalesce("text", F.lit(""))})
+    names that ``docs`` already has are replaced.
+
+    Each text is encoded and decoded in one Python worker, so a task needs no second one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast({"tables": tables})
+
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            rows = list(encode_texts(texts, shared_encoder(shared)))
+            restored = [decode_ids(np.frombuffer(row, np.int32), shared.value["tables"]["raw"]) == (text.as_py() or "")
+                        for row, text in zip(rows, texts)]
+            yield pa.StructArray.from_arrays([as_lists(rows), pa.array(restored, pa.bool_())], ["token_ids", "restored"])
+
+    coded = F.arrow_udf(code, "token_ids array<int>, restored boolean")(F.col("text"))
+    coded = docs.select("*", coded.alias(CODED))
+    return coded.withColumns({"token_ids": F.col(CODED).token_ids, "n_tokens": F.size(F.col(CODED).token_ids),
+                              "restored": F.col(CODED).restored}).drop(CODED)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
