@@ -19,11 +19,19 @@ DIGITS = 8  # hexadecimal digits kept of each sample
 
 def word_weights(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys``, ``term`` (a word's 64-bit hash) and ``weight`` (its count). A
-    text without words has one empty word, so it gets a fingerprint as well."""
+    text without words has one empty word, so it gets a fingerprint as well.
+
+    Words are counted within their row, as runs of equal hashes in order, so no
+    table of all words of many texts is ever held or spilled."""
     words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != "")
     words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
-    return (texts.select(*keys, F.explode(words).alias("term")).select(*keys, F.xxhash64("term").alias("term"))
-            .groupBy(*keys, "term").agg(F.count("*").alias("weight")))
+    hashed = texts.select(*keys, F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("_terms"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("_terms") - 1),
+                      lambda i: ~F.get("_terms", i).eqNullSafe(F.get("_terms", i - 1)))
+    runs = F.transform("_starts", lambda start, k: F.struct(
+        F.get("_terms", start).alias("term"),
+        (F.coalesce(F.get("_starts", k + 1), F.size("_terms")) - start).alias("weight")))
+    return hashed.withColumn("_starts", starts).select(*keys, F.inline(runs))
 
 
 def _uniforms(term: Column, number: int) -> list[Column]:
@@ -43,8 +51,7 @@ def sample_value(term: Column, log_weight: Column, number: int) -> Column:
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` and the ``fingerprint`` of each row's ``text``.
 
-    ``keys`` must tell the rows apart; rows that share them count as one text. If
-    ``texts`` is already partitioned by some of the keys, nothing is shuffled.
+    ``keys`` must tell the rows apart. If ``texts`` is already partitioned by some of the keys, nothing is shuffled.
     Equal texts have equal fingerprints; a null text counts as empty.
     """
     weights = word_weights(texts, keys).select(*keys, "term", F.log("weight").alias("log_weight"))
