@@ -3,9 +3,9 @@ order, followed month by month.
 
 The cohort month of each order comes from a per-customer aggregate joined
 back on the customer key rather than from a window over each customer's
-orders: the aggregate combines map-side, and a customer holding a large share
-of the orders is split by adaptive skew-join handling instead of landing in
-one task.
+orders: the aggregate combines map-side, and no customer's orders are sorted.
+When the aggregate is too large to broadcast, all orders of one customer meet
+in one task of that join.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ and the order fact.
 Aggregates are computed before they are joined (one row per key), so every
 join is one-to-one or many-to-one and never fans out. Joins are left to
 Catalyst: a side is broadcast only when adaptive execution measures it below
-the broadcast threshold, and a hot customer key (a reseller account can hold a
-large share of all orders) is split by adaptive skew-join handling.
+the broadcast threshold. When the customer side is too large for that, all
+orders of one customer meet in one task of the fact's customer join.
 """
 
 from __future__ import annotations
