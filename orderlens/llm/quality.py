@@ -5,7 +5,10 @@ repetitive or made from a few symbols; one that hardly shrinks is noise. The
 whole text and its fixed-size chunks are compressed with zstandard, and each
 ratio (bytes before / bytes after) must lie within a band. Longer texts give
 the compressor more to refer back to, so the band of the whole text depends on
-its length; that of a chunk is fixed.
+its length; that of a chunk is fixed. Scripts that take several bytes a letter
+shrink more without being repetitive, so upper limits grow with the bytes per
+character. They lie well above prose; only text full of symbols, such as link
+bars and broken markup, is held to closer ones.
 """
 
 from __future__ import annotations
@@ -26,23 +29,35 @@ from orderlens.sources.raw import table_path
 class CompressionBands:
     """Highest and lowest ratios of acceptable text.
 
-    ``highest`` lists (bytes, ratio) points, joined by straight lines over the
-    logarithm of the length. They sit above the ratios of texts labelled good
-    and, from about 1 kB on, below most of those labelled bad.
+    ``highest`` and ``symbols_highest`` list (bytes, ratio) points, joined by
+    straight lines over the logarithm of the length. The second and
+    ``symbols_chunk_highest`` hold for texts with more than ``symbols`` symbols a
+    word. All upper limits are for one byte a character and grow with the text's
+    own number to the power ``width``: the same prose in letters of two bytes
+    shrinks 1.4 times as far, in letters of three 1.8 times.
     """
 
     highest: tuple[tuple[int, float], ...] = (
+        (256, 2.8), (1024, 3.4), (4096, 4.0), (16384, 4.6), (131072, 5.5), (1048576, 6.5))
+    symbols: float = 0.3
+    symbols_highest: tuple[tuple[int, float], ...] = (
         (256, 1.88), (512, 1.94), (1024, 2.08), (2048, 2.20), (4096, 2.33), (8192, 2.45),
         (16384, 2.55), (32768, 2.65), (131072, 2.90), (1048576, 3.60))
     lowest: float = 1.15
     chunk_bytes: int = 1024
-    chunk_highest: float = 2.02
+    chunk_highest: float = 3.4
+    symbols_chunk_highest: float = 2.02
     chunk_lowest: float = 1.25
+    width: float = 0.6
     level: int = 3
 
-    def limit(self, n_bytes: int) -> float:
-        x, y = zip(*self.highest)
-        return float(np.interp(np.log2(max(n_bytes, 1)), np.log2(x), y))
+    def limits(self, n_bytes: int, n_chars: int, symbols: float) -> tuple[float, float]:
+        """The highest ratios of a whole text with ``symbols`` symbols a word, and of its chunks."""
+        many = symbols > self.symbols
+        x, y = zip(*(self.symbols_highest if many else self.highest))
+        width = (n_bytes / max(n_chars, 1)) ** self.width
+        return (width * float(np.interp(np.log2(max(n_bytes, 1)), np.log2(x), y)),
+                width * (self.symbols_chunk_highest if many else self.chunk_highest))
 
 
 def _repeat_words(words: list[bytes]) -> int:
@@ -74,8 +89,8 @@ def _measure(text: str, bands: CompressionBands, compressor) -> tuple:
     whole, step = ratio(data), bands.chunk_bytes
     chunks = [ratio(data[i:i + step]) for i in range(0, len(data) - step + 1, step)]
     chunk = float(np.median(chunks)) if chunks else None
-    fits = bands.lowest <= whole <= bands.limit(len(data)) and (
-        chunk is None or bands.chunk_lowest <= chunk <= bands.chunk_highest)
+    highest, chunk_highest = bands.limits(len(data), len(text), symbols / max(n, 1))
+    fits = bands.lowest <= whole <= highest and (chunk is None or bands.chunk_lowest <= chunk <= chunk_highest)
     return (n, word_chars, symbols, len(lines) - len(set(lines)), repeats, failed, not failed and fits, whole, chunk)
 
 

@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,6 +159,16 @@ def test_quality_keeps_prose_only(docs, none):
     assert quality.keep_good(none).count() == 0
 
 
+def test_quality_keeps_prose_in_any_script(spark):
+    texts = {path.stem: path.read_text("utf-8") for path in (Path(__file__).parent / "prose").glob("*.txt")}
+    # Made-up junk: a bar of links, and one sentence said over and over.
+    rng = random.Random(8)
+    texts["links"] = " | ".join("".join(rng.choice(["er", "th", "an", "tion", "ing", "re"]) for _ in range(4)) for _ in range(900))
+    texts["again"] = "the same few words come back once more " * 60
+    rows = spark.createDataFrame(list(texts.items()), "name string, text string")
+    assert {r.name for r in quality.keep_good(rows).collect()} == {"english", "greek", "hindi", "russian"}
+
+
 def test_pieces_restore_every_text(docs, none):
     tables = pieces.read_vocabulary()
     found = pieces.add_pieces(docs, tables)
