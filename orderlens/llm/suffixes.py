@@ -112,7 +112,7 @@ def equal_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return order, np.cumsum(apart) - 1
 
 
-PIECES = [("part", np.uint16), ("sizes", np.uint16), ("owner", np.int64), ("group", np.int64), ("start", np.int64)]
+PIECES = [("part", np.uint16), ("sizes", np.uint32), ("owner", np.int64), ("group", np.int64), ("start", np.int64)]
 
 
 def _pack(**columns: np.ndarray) -> dict[str, bytes]:
@@ -236,7 +236,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for part in np.split(by, np.flatnonzero(np.diff(bucket[by])) + 1):
             k = kept[part]
             found.append({"bucket": int(bucket[part[0]])} | _pack(
-                part=(anchor[k] >> 4).astype(np.uint16), sizes=sizes[k].astype(np.uint16), owner=ids[row[k]],
+                part=(anchor[k] >> 4).astype(np.uint16), sizes=sizes[k].astype(np.uint32), owner=ids[row[k]],
                 group=np.full(len(k), number), start=(row[k] << 32) | start[k])
                 | {"bytes": shrink(take_spans(text, starts[k], sizes[k]).tobytes())})
         return pa.Table.from_pylist(found, schema)
@@ -291,7 +291,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         by = np.argsort(group, kind="stable")
         for part in np.split(by, np.flatnonzero(np.diff(group[by])) + 1):
             yield pa.RecordBatch.from_pylist(
-                [{"group": int(group[part[0]])} | _pack(start=start[part], count=count[part].astype(np.uint16))],
+                [{"group": int(group[part[0]])} | _pack(start=start[part], count=count[part].astype(np.uint32))],
                 pa.schema([("group", pa.int64()), ("start", pa.binary()), ("count", pa.binary())]))
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -301,7 +301,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             return schema.empty_table()
         group = Group(left)
         known, start, count = (np.frombuffer(b"".join(x for x in right.column(name).to_pylist() if x), kind) for name, kind in (
-            ("hashes", np.uint64), ("start", np.int64), ("count", np.uint16)))
+            ("hashes", np.uint64), ("start", np.int64), ("count", np.uint32)))
         known, by = np.sort(known), np.argsort(start)
         start, count = start[by], count[by].astype(np.int64)
         kept, sums = [], []

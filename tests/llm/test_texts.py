@@ -100,6 +100,14 @@ def test_repeats_are_removed_as_by_brute_force(docs, none, length):
     assert suffixes.drop_repeats(none).count() == 0
 
 
+def test_long_runs_of_one_character_are_cut_exactly(spark):
+    dashes, shared = "-" * 100_000, " ".join(words(31, 60))
+    rows = [(1, f"{' '.join(words(32, 40))} {dashes} {shared}"), (2, f"{dashes} {' '.join(words(33, 40))} {shared}"),
+            (3, f"{' '.join(words(34, 40))} {shared} {'-' * 70_000}")]
+    found = suffixes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.row.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found) == brute_repeats(rows, 50)
+
+
 def test_equal_prefixes_match_sorted_suffixes():
     import numpy as np
 
