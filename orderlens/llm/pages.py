@@ -38,13 +38,17 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 # An element of the first kind ends when one of the second begins beside it.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th", "tr"), "th": ("td", "th", "tr"),
         "option": ("option",)}
-# Elements that never belong to the main text, by tag and by word in class, id or role.
-OTHER_TAGS = frozenset("head nav footer aside form dialog menu".split())
+# Elements that do not belong to the main text, by tag and by whole name in class, id or role. A name or a form
+# is a weak sign: what holds most of the text stays, and so do elements that are made for it.
+OTHER_TAGS = frozenset("head nav footer aside dialog menu".split())
+MAIN_TAGS = frozenset("html body main article".split())
 OTHER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo "
     "cookie cookies consent disclaimer disqus footer masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promotion related replies reply respond share sharing sidebar signup social sponsor sponsored "
-    "subscribe widget".split())
+    "subscribe widget ad-banner ad-container ad-slot ad-unit comment-list comment-respond comments-area cookie-banner cookie-notice "
+    "main-navigation nav-links newsletter-signup related-posts share-buttons sidebar-primary site-footer site-header social-links "
+    "widget-area".split())
 MAX_DEPTH = 100
 
 
@@ -55,9 +59,17 @@ class Element:
         self.tag, self.names, self.parts = tag, names, []
 
     def is_other(self, inside: bool) -> bool:
-        """Whether this is no main text; ``inside``: within an article, whose header is its own."""
-        return (self.tag in OTHER_TAGS or self.tag == "header" and not inside
-                or not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", self.names)))
+        """Whether the tag says that this is no main text; ``inside``: within an article, whose header is its own."""
+        return self.tag in OTHER_TAGS or self.tag == "header" and not inside
+
+    def seems_other(self) -> bool:
+        """Whether this is no main text unless it holds most of it."""
+        return self.tag == "form" or self.tag not in MAIN_TAGS and not OTHER_NAMES.isdisjoint(self.names.split())
+
+    def size(self, inside: bool) -> int:
+        """Characters of text, without elements that are other by their tag."""
+        return sum(len(part.strip()) if isinstance(part, str) else 0 if part.is_other(inside) else
+                   part.size(inside or part.tag in ("article", "main")) for part in self.parts)
 
     @property
     def kind(self) -> str:
@@ -181,7 +193,7 @@ def main_path(node: list) -> list[str]:
     def named(node: list, path: list[str]) -> list[str] | None:
         for part in node[1]:
             tag, _, names = part[0].partition(" ")
-            if not tag or Element(tag, names).is_other(False):
+            if not tag or Element(tag, names).is_other(False) or Element(tag, names).seems_other():
                 continue
             here = [*path, part[0]]
             if tag in ("article", "main") or names == "main":
@@ -194,8 +206,8 @@ def main_path(node: list) -> list[str]:
         return found
     path: list[str] = []
     while True:
-        parts = [p for p in node[1] if p[0] and not Element(*(p[0].split(" ", 1))).is_other(False)]
         total = _own_text(node)
+        parts = [p for p in node[1] if p[0] and not Element(*(p[0].split(" ", 1))).is_other(False)]
         rich = [p for p in parts if total and _own_text(p) > 0.9 * total and p[0].split()[0] not in ("p", "table", "ul", "ol")]
         if not rich:
             return path
@@ -220,14 +232,16 @@ def extract(page: str, path: list[str]) -> str:
         for part in element.parts:
             if isinstance(part, str):
                 pieces.append(part)
-            elif not part.is_other(inside):
+            elif not part.is_other(inside) and not (part.seems_other() and 2 * part.size(inside) <= total):
                 apart = part.tag not in INLINE
                 pieces.append(" " if apart else "")
                 walk(part, inside or part.tag in ("article", "main"))
                 pieces.append(" " if apart else "")
 
+    inside = any(kind.split()[0] in ("article", "main") for kind in path)
+    total = sum(element.size(inside) for element in level)
     for element in level:
-        walk(element, any(kind.split()[0] in ("article", "main") for kind in path))
+        walk(element, inside)
         pieces.append(" ")
     return " ".join("".join(pieces).split())
 

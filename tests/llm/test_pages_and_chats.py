@@ -1,5 +1,6 @@
 """Page texts and chat formatting on small rows made up for the tests."""
 
+import functools
 import hashlib
 
 from orderlens.llm import chat, pages
@@ -26,6 +27,20 @@ def test_main_text_of_pages(spark):
     assert pages.main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def host_texts(*found: str) -> list[str]:
+    """Main texts of pages of one host."""
+    path = pages.main_path(functools.reduce(pages.align, [pages.wrapper(pages.parse(page)) for page in found]))
+    return [pages.extract(page, path) for page in found]
+
+
+def test_class_words_do_not_hide_the_main_text():
+    story = "<p>A story of several words, number {}</p>"
+    for body in ("<body class='single no-sidebar'><article class='post comments-open'>{}</article>", "<body class='sidebar'>{}",
+                 "<div class='content has-sidebar'>{}</div>", "<div class='widget'>{}</div><div class='ad'>Buy</div>",
+                 "<form id='all'>{}</form>"):
+        assert host_texts(*[body.format(story.format(n)) for n in (1, 2)]) == [f"A story of several words, number {n}" for n in (1, 2)]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = pages.wrapper(pages.parse("<ul><li>a</li><li>b</li></ul><p>x</p>"))
     two = pages.wrapper(pages.parse("<ul><li>a</li></ul><h2>new</h2><p>y</p>"))
