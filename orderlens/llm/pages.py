@@ -7,9 +7,10 @@ Aligning two wrappers merges what they share; what only one of them has becomes
 optional, and differing texts become a slot. Merging is done per task first, so
 all pages of a host take part without meeting in one place.
 
-The wrapper of a host shows where its pages carry their own text. That part of
-each page is its main text, without elements that are menus, adverts, comments
-and the like by their tag or their class.
+The main text of a page is that of its article or main elements. Where they are
+missing or hold little, the wrapper of the host shows where its pages carry their
+own text. Elements that are menus, adverts, comments and the like by their tag or
+their class are left out.
 """
 
 from __future__ import annotations
@@ -188,22 +189,8 @@ def _own_text(node: list) -> int:
 
 
 def main_path(node: list) -> list[str]:
-    """The kinds of elements that lead to the main text: the first article or main
-    element that has text of its own, else down to where such text divides."""
-    def named(node: list, path: list[str]) -> list[str] | None:
-        for part in node[1]:
-            tag, _, names = part[0].partition(" ")
-            if not tag or Element(tag, names).is_other(False) or Element(tag, names).seems_other():
-                continue
-            here = [*path, part[0]]
-            if tag in ("article", "main") or names == "main":
-                return named(part, here) or here if tag != "article" else here
-            if found := named(part, here):
-                return found
-        return None
-
-    if found := named(node, []):
-        return found
+    """The kinds of elements that lead to the main text of pages without an article
+    or main element: down to where text of their own divides."""
     path: list[str] = []
     while True:
         total = _own_text(node)
@@ -215,17 +202,36 @@ def main_path(node: list) -> list[str]:
         path.append(node[0])
 
 
+def articles(element: Element) -> tuple[list[Element], int]:
+    """The outermost article and main elements, and the characters of text outside
+    them, both without what is or seems to be other."""
+    found, outside = [], 0
+    for part in element.parts:
+        if isinstance(part, str):
+            outside += len(part.strip())
+        elif part.tag in ("article", "main") or part.tag != "body" and part.names == "main":
+            found.append(part)
+        elif not part.is_other(False) and not part.seems_other():
+            more, size = articles(part)
+            found += more
+            outside += size
+    return found, outside
+
+
 def extract(page: str, path: list[str]) -> str:
-    """The text of the elements that ``path`` leads to. Where a page lacks them, of
-    as much of the path as it has."""
-    level = [parse(page)]
-    for kind in path:
-        below = [part for element in level for part in element.parts if isinstance(part, Element) and part.kind == kind]
-        below = below or [part for element in level for part in element.parts
-                          if isinstance(part, Element) and part.tag == kind.split()[0]]
-        if not below:
-            break
-        level = below
+    """The main text of a page: that of its own article and main elements if they hold
+    most of its text, whatever other pages of the host have. Else that of the elements
+    that ``path`` leads to, or of as much of the path as the page has."""
+    root = parse(page)
+    level, outside = articles(root)
+    inside = sum(element.size(True) for element in level) > outside
+    if not inside:
+        level = [root]
+        for kind in path:
+            below = [part for element in level for part in element.parts if isinstance(part, Element) and part.kind == kind]
+            if not below:
+                break
+            level = below
     pieces: list[str] = []
 
     def walk(element: Element, inside: bool) -> None:
@@ -238,7 +244,6 @@ def extract(page: str, path: list[str]) -> str:
                 walk(part, inside or part.tag in ("article", "main"))
                 pieces.append(" " if apart else "")
 
-    inside = any(kind.split()[0] in ("article", "main") for kind in path)
     total = sum(element.size(inside) for element in level)
     for element in level:
         walk(element, inside)

@@ -41,6 +41,12 @@ def test_class_words_do_not_hide_the_main_text():
         assert host_texts(*[body.format(story.format(n)) for n in (1, 2)]) == [f"A story of several words, number {n}" for n in (1, 2)]
 
 
+def test_pages_of_two_templates_keep_their_articles():
+    one = "<body><div class='content'><article><p>first kind {}</p></article></div></body>"
+    two = "<body><div class='ad'>Buy {}</div><article><p>second kind {}</p></article></body>"
+    assert host_texts(one.format(1), one.format(2), two.format(3, 3)) == ["first kind 1", "first kind 2", "second kind 3"]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = pages.wrapper(pages.parse("<ul><li>a</li><li>b</li></ul><p>x</p>"))
     two = pages.wrapper(pages.parse("<ul><li>a</li></ul><h2>new</h2><p>y</p>"))
