@@ -183,20 +183,35 @@ def expression(node: list) -> str:
     return f"({found}){sign}" if sign else found
 
 
-def _own_text(node: list) -> int:
-    """Characters in slots, which differ from page to page."""
-    return (node[5] if not node[0] and node[4] is None else 0) + sum(map(_own_text, node[1]))
+def _own_text(node: list, some: bool) -> int:
+    """Characters that differ from page to page or that only some pages have, outside
+    of menus, adverts and the like."""
+    if not node[0]:
+        return node[5] if some or node[2] or node[4] is None else 0
+    return sum(size for _, size in _main_parts(node, some))
+
+
+def _main_parts(node: list, some: bool) -> list[tuple[list, int]]:
+    """The parts of a node that are not other, with their own text; what seems other
+    stays if it holds most of that text."""
+    found = []
+    for part in node[1]:
+        element = Element(*part[0].split(" ", 1)) if part[0] else None
+        if element is None or not element.is_other(False):
+            found.append((part, _own_text(part, some or node[2]), element is not None and element.seems_other()))
+    total = sum(size for _, size, _ in found)
+    return [(part, size) for part, size, unsure in found if not unsure or 2 * size > total]
 
 
 def main_path(node: list) -> list[str]:
-    """The kinds of elements that lead to the main text of pages without an article
-    or main element: down to where text of their own divides."""
+    """The kinds of elements that lead to the main text of pages without an article or
+    main element: to the lowest one that holds all text of their own."""
     path: list[str] = []
+    some = False
     while True:
-        total = _own_text(node)
-        parts = [p for p in node[1] if p[0] and not Element(*(p[0].split(" ", 1))).is_other(False)]
-        rich = [p for p in parts if total and _own_text(p) > 0.9 * total and p[0].split()[0] not in ("p", "table", "ul", "ol")]
-        if not rich:
+        rich = [part for part, size in _main_parts(node, some) if size]
+        some = some or node[2]
+        if len(rich) != 1 or not rich[0][0] or rich[0][0].split()[0] in ("p", "table", "ul", "ol"):
             return path
         node = rich[0]
         path.append(node[0])

@@ -47,6 +47,12 @@ def test_pages_of_two_templates_keep_their_articles():
     assert host_texts(one.format(1), one.format(2), two.format(3, 3)) == ["first kind 1", "first kind 2", "second kind 3"]
 
 
+def test_text_beside_a_large_block_stays():
+    page = "<body><h1>Head {0}</h1><div class='text'>{1}</div><div class='end'>Last {0}</div><div class='ad'>Buy {0}</div></body>"
+    assert host_texts(*[page.format(n, f"word{n} " * 200) for n in (1, 2)]) == [
+        f"Head {n} {f'word{n} ' * 200}Last {n}" for n in (1, 2)]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = pages.wrapper(pages.parse("<ul><li>a</li><li>b</li></ul><p>x</p>"))
     two = pages.wrapper(pages.parse("<ul><li>a</li></ul><h2>new</h2><p>y</p>"))
