@@ -15,6 +15,7 @@ their class are left out.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -115,8 +116,14 @@ def parse(page: str) -> Element:
     return root
 
 
+def _mark(text: str) -> str:
+    """A short text itself, or a checksum of a long one: equal for equal texts only."""
+    return text if len(text) <= 80 else f"{hashlib.sha256(text.encode('utf-8', 'replace')).hexdigest()} {len(text)}"
+
+
 # A wrapper's node: [kind, parts, optional, repeated, text, characters]. The text is
-# None where pages differ, which makes it a slot; texts are parts of kind "".
+# None where pages differ, which makes it a slot; texts are parts of kind "", and long
+# ones are kept as checksums.
 def wrapper(element: Element) -> list:
     """The wrapper of one page or element."""
     parts: list = []
@@ -124,7 +131,7 @@ def wrapper(element: Element) -> list:
         if isinstance(part, str):
             plain = " ".join(part.split())
             if plain:
-                parts.append(["", [], False, False, plain[:80], len(plain)])
+                parts.append(["", [], False, False, _mark(plain), len(plain)])
         elif part.tag not in INLINE and part.tag not in VOID:
             parts.append(wrapper(part))
         else:

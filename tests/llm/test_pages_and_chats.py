@@ -53,6 +53,12 @@ def test_text_beside_a_large_block_stays():
         f"Head {n} {f'word{n} ' * 200}Last {n}" for n in (1, 2)]
 
 
+def test_texts_with_a_common_opening_differ():
+    page = "<body><div class='top'>Title {}</div><div class='text'>{} {}</div></body>"
+    opening = " ".join(["opening"] * 20)
+    assert host_texts(*[page.format(n, opening, n) for n in (1, 2)]) == [f"Title {n} {opening} {n}" for n in (1, 2)]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one = pages.wrapper(pages.parse("<ul><li>a</li><li>b</li></ul><p>x</p>"))
     two = pages.wrapper(pages.parse("<ul><li>a</li></ul><h2>new</h2><p>y</p>"))
