@@ -12,6 +12,9 @@ one text with a suffix array. Extending all intervals of its Burrows-Wheeler
 transform backward, breadth first, finds common prefixes in increasing length;
 it stops at 50 bytes, and what is not separated by then are the repeats.
 
+A phrase that stands in very many different surroundings would bring all of them to
+one task. Strings with such an anchor are dealt by the hash of all their bytes.
+
 Documents are worked on in groups of about ``GROUP_BYTES``. What returns to a
 group are the strings that its documents own, at most one place for each
 different string, however often a passage repeats.
@@ -36,6 +39,7 @@ ANCHOR_BYTES = 20
 GROUP_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20  # of all text, for each bucket of anchors
 SORTED_BYTES = 1 << 20  # text that gets one suffix array, as a rule
+HOT_STRETCHES = 4096  # different stretches around one anchor that still go to one task
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -125,6 +129,20 @@ def take_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return data[np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)]
 
 
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values if len(known) else np.zeros(len(values), bool)
+
+
+def owned_rows(group: np.ndarray, start: np.ndarray, count: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs of strings that their documents own, a row for each group."""
+    by = np.argsort(group, kind="stable")
+    for part in np.split(by, np.flatnonzero(np.diff(group[by])) + 1) if len(by) else []:
+        yield pa.RecordBatch.from_pylist(
+            [{"group": int(group[part[0]])} | _pack(start=start[part], count=count[part].astype(np.uint32))],
+            pa.schema([("group", pa.int64()), ("start", pa.binary()), ("count", pa.binary())]))
+
+
 def first_places(hashes: np.ndarray, owner: np.ndarray, tie: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of spans with equal hashes, those in the least document (``owner``, then
     ``tie``): their numbers, and for each the number of its different string."""
@@ -158,7 +176,7 @@ class Group:
             row += len(part)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, hot_stretches: int = HOT_STRETCHES) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ...) without repeated text: ``row`` (the other
     columns), ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``
     (removed runs).
@@ -180,24 +198,30 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def anchors(table: pa.Table) -> pa.Table:
         group = Group(table)
-        seen, rows = [], []
-        for row, _, offsets, _, hashes, first, _ in group.parts(length):
+        seen, rows, wholes = [], [], []
+        for row, _, offsets, rolling, hashes, first, last in group.parts(length):
             seen.append(hashes)
+            wholes.append(rolling.spans(first, last + length))
             rows.append(np.searchsorted(offsets, first, "right") + row)
         hashes, rows = np.concatenate(seen or [np.zeros(0, np.uint64)]), np.concatenate(rows or [np.zeros(0, np.int64)])
         by = np.argsort(hashes, kind="stable")
         hashes, rows = hashes[by], rows[by]
         new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)])
         several = np.minimum.reduceat(rows, new) != np.maximum.reduceat(rows, new) if len(new) else np.zeros(0, bool)
+        number = np.repeat(np.arange(len(new)), np.diff(np.concatenate([new, [len(hashes)]])))
+        some = np.flatnonzero(several[number])
+        _, one = np.unique(np.concatenate(wholes or [np.zeros(0, np.uint64)])[by[some]], return_index=True)
+        different = np.bincount(number[some[one]], minlength=len(new)).astype(np.uint32)
         hashes = hashes[new]
         found = []
         bucket = buckets(hashes)
         by = np.argsort(bucket, kind="stable")
         for part in np.split(by, np.flatnonzero(np.diff(bucket[by])) + 1) if len(by) else []:
             found.append({"bucket": int(bucket[part[0]]), "group": table.column("group")[0].as_py(),
-                          "hashes": hashes[part].tobytes(), "several": hashes[part][several[part]].tobytes()})
+                          "hashes": hashes[part].tobytes(), "several": hashes[part][several[part]].tobytes(),
+                          "different": different[part][several[part]].tobytes()})
         return pa.Table.from_pylist(found, pa.schema([("bucket", pa.int64()), ("group", pa.int64()),
-                                                      ("hashes", pa.binary()), ("several", pa.binary())]))
+                                                      ("hashes", pa.binary()), ("several", pa.binary()), ("different", pa.binary())]))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches, "bucket"):
@@ -206,33 +230,54 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             twice = every[1:][every[1:] == every[:-1]]  # in two groups, or in two documents of one
             if len(twice):
                 twice = twice[np.concatenate([[True], twice[1:] != twice[:-1]])]
-                found = [x[twice[np.minimum(np.searchsorted(twice, x), len(twice) - 1)] == x].tobytes() for x in each]
-                yield pa.RecordBatch.from_arrays([rows.column(1), pa.array(found, pa.binary())], ["group", "hashes"])
+                found = [x[among(x, twice)] for x in each]
+                # Different stretches: as counted in groups where several documents have the anchor, one in others.
+                several, different = (np.frombuffer(b"".join(rows.column(k).to_pylist()), kind) for k, kind in ((3, np.uint64), (4, np.uint32)))
+                total = np.bincount(np.searchsorted(twice, several), different.astype(np.int64) - 1, len(twice))
+                for x in found:
+                    total[np.searchsorted(twice, x)] += 1
+                hot = twice[total > hot_stretches]
+                yield pa.RecordBatch.from_arrays([rows.column(1), pa.array([x.tobytes() for x in found], pa.binary()),
+                                                  pa.array([x[among(x, hot)].tobytes() for x in found], pa.binary())], ["group", "hashes", "hot"])
 
     def pieces(left: pa.Table, right: pa.Table) -> pa.Table:
-        schema = pa.schema([("bucket", pa.int64())] + [(name, pa.binary()) for name in ["bytes", *dict(PIECES)]])
+        schema = pa.schema([("bucket", pa.int64())] + [(name, pa.binary()) for name in ["bytes", *dict(PIECES), "string"]])
         if not len(left) or not len(right):
             return schema.empty_table()
         group, number = Group(left), left.column("group")[0].as_py()
-        known = np.sort(np.frombuffer(b"".join(right.column("hashes").to_pylist()), np.uint64))
+        known, hot = (np.sort(np.frombuffer(b"".join(right.column(name).to_pylist()), np.uint64)) for name in ("hashes", "hot"))
         ids = group.batch.column(1).to_numpy()
-        texts, table, shrink = [], [], ZstdCompressor(level=1).compress
+        texts, table, strings, found, shrink = [], [], [], [], ZstdCompressor(level=1).compress
         for row, data, offsets, rolling, hashes, first, last in group.parts(length):
-            at = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+            at, apart = among(hashes, known), among(hashes, hot)
+            if apart.any():
+                n = last[apart] - first[apart] + 1
+                begin = np.arange(int(n.sum())) + np.repeat(first[apart] - (np.cumsum(n) - n), n)
+                doc = np.searchsorted(offsets, begin, "right") - 1
+                strings.append(np.stack([rolling.spans(begin, begin + length).view(np.int64), doc + row, begin - offsets[doc]]))
+                at &= ~apart
             if at.any():
                 first, sizes = first[at], last[at] - first[at] + length
                 doc = np.searchsorted(offsets, first, "right") - 1
                 texts.append(take_spans(data, first, sizes))
                 table.append(np.stack([hashes[at].view(np.int64), rolling.spans(first, first + sizes).view(np.int64), sizes, doc + row,
                                        first - offsets[doc]]))
+        if strings:
+            string, row, start = np.concatenate(strings, axis=1)
+            kept, _ = first_places(string.view(np.uint64), ids[row], row)
+            bucket = buckets(string[kept].view(np.uint64)).astype(np.int64)
+            by = np.argsort(bucket, kind="stable")
+            for part in np.split(by, np.flatnonzero(np.diff(bucket[by])) + 1):
+                k = kept[part]
+                found.append({"bucket": int(bucket[part[0]])} | _pack(
+                    string=string[k], owner=ids[row[k]], group=np.full(len(k), number), start=(row[k] << 32) | start[k]))
         if not table:
-            return schema.empty_table()
+            return pa.Table.from_pylist(found, schema)
         text, (anchor, whole, sizes, row, start) = np.concatenate(texts), np.concatenate(table, axis=1)
         starts = np.cumsum(sizes) - sizes
         kept, _ = first_places(whole, ids[row], row)
         bucket = buckets(anchor[kept].view(np.uint64)).astype(np.int64)
         by = np.argsort(bucket, kind="stable")
-        found = []
         for part in np.split(by, np.flatnonzero(np.diff(bucket[by])) + 1):
             k = kept[part]
             found.append({"bucket": int(bucket[part[0]])} | _pack(
@@ -243,6 +288,15 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches, "bucket"):
+            single = rows.filter(pc.is_valid(rows.column("string")))
+            if len(single):
+                string, owner, group, start = (np.frombuffer(b"".join(single.column(name).to_pylist()), kind) for name, kind in (
+                    ("string", np.uint64), ("owner", np.int64), ("group", np.int64), ("start", np.int64)))
+                kept, _ = first_places(string, owner, (group << 40) | (start >> 32))
+                yield from owned_rows(group[kept], start[kept], np.ones(len(kept)))
+            rows = rows.filter(pc.is_null(rows.column("string")))
+            if not len(rows):
+                continue
             read = {name: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in PIECES}
             texts = [*map(ZstdDecompressor().decompress, rows.column("bytes").to_pylist()), b"\0"]  # a byte follows each piece
             read["bytes"] = np.frombuffer(b"".join(texts), np.uint8)
@@ -288,11 +342,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         copy = kept[np.arange(int(times.sum())) + np.repeat(places[of] - (np.cumsum(times) - times), times)]
         start = read["start"][copy] + np.repeat(run - bounds[of], times)
         count, group = np.repeat(end - run, times), read["group"][copy]
-        by = np.argsort(group, kind="stable")
-        for part in np.split(by, np.flatnonzero(np.diff(group[by])) + 1):
-            yield pa.RecordBatch.from_pylist(
-                [{"group": int(group[part[0]])} | _pack(start=start[part], count=count[part].astype(np.uint32))],
-                pa.schema([("group", pa.int64()), ("start", pa.binary()), ("count", pa.binary())]))
+        yield from owned_rows(group, start, count)
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         schema = pa.schema([left.schema.field("row"), ("kept", pa.binary()), ("n_bytes", pa.int64()),
@@ -328,10 +378,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                                      pa.array(n_removed), pa.array(n_spans)], schema=schema)
 
     by_group = docs.groupBy("group")
-    seen = by_group.applyInArrow(anchors, "bucket long, group long, hashes binary, several binary")
-    again = (seen.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, "group long, hashes binary"))
+    seen = by_group.applyInArrow(anchors, "bucket long, group long, hashes binary, several binary, different binary")
+    again = (seen.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(repeated, "group long, hashes binary, hot binary"))
     sent = by_group.cogroup(again.groupBy("group")).applyInArrow(
-        pieces, "bucket long, bytes binary, part binary, sizes binary, owner binary, group binary, start binary")
+        pieces, "bucket long, bytes binary, part binary, sizes binary, owner binary, group binary, start binary, string binary")
     firsts = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         owned, "group long, start binary, count binary")
     nothing = F.lit(None).cast("binary")

@@ -108,6 +108,15 @@ def test_long_runs_of_one_character_are_cut_exactly(spark):
     assert sorted((r.row.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found) == brute_repeats(rows, 50)
 
 
+def test_a_phrase_in_many_surroundings_is_cut_exactly(spark):
+    phrase, passage = "from our own correspondent in the capital", " ".join(words(41, 30))
+    rows = [(i, f"{' '.join(words(50 + i, 12))} {phrase} {' '.join(words(50 + i % 30, 9))} {passage if i % 9 == 0 else '-' * (i + 40)}")
+            for i in range(60)]
+    for most in (0, 5, 4096):
+        found = suffixes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), hot_stretches=most).collect()
+        assert sorted((r.row.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found) == brute_repeats(rows, 50)
+
+
 def test_equal_prefixes_match_sorted_suffixes():
     import numpy as np
 
