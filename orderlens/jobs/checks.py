@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.jobs.common import dataset_store, marts, raw_tables
 from orderlens.plans import cohorts, dashboard, orders, quality
 from orderlens.settings import DEFAULT
-from orderlens.sources.raw import read_raw
+from orderlens.sources.raw import RawTables, read_raw
 
 # the freshness check runs eight hours after the extract
 FRESHNESS_NOW = datetime(2025, 7, 1, 8, 0, tzinfo=timezone.utc)
@@ -30,28 +30,31 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [store.read(f"test_results/{n}") for n in suite])
 
 
-def run_all_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass or fail for each of the 18 source tests and the two report tests,
-    with the number of failing rows each found."""
-    raw = raw_tables(spark, data_dir)
-    m = marts(spark, data_dir, materialize=True)
-    suite = quality.source_test_suite(raw)
+def all_test_results(raw: RawTables, dashboard_rows: DataFrame, cohort_rows: DataFrame) -> DataFrame:
+    """Per test its name, its kind (source or report) and the number of failing rows:
+    the 18 source tests over ``raw`` and the tests of the two reports."""
     parts = [
         df.agg(F.coalesce(F.sum("failing_rows"), F.lit(0)).alias("failures"))
         .select(F.lit(name).alias("test_name"), F.lit("source").alias("test_kind"), "failures")
-        for name, df in suite.items()
+        for name, df in quality.source_test_suite(raw).items()
     ]
     report_tests = {
-        "assert_business_logic": dashboard.dashboard_consistency_test(
-            dashboard.executive_dashboard(m.fact, m.dimension)),
-        "assert_cohorts_has_data": cohorts.cohort_data_test(cohorts.cohort_report(m.fact)),
+        "assert_business_logic": dashboard.dashboard_consistency_test(dashboard_rows),
+        "assert_cohorts_has_data": cohorts.cohort_data_test(cohort_rows),
     }
     parts += [
         df.agg(F.count(F.lit(1)).alias("failures"))
         .select(F.lit(name).alias("test_name"), F.lit("report").alias("test_kind"), "failures")
         for name, df in report_tests.items()
     ]
-    out = reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_all_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass or fail for each of the 18 source tests and the two report tests,
+    with the number of failing rows each found."""
+    m = marts(spark, data_dir, materialize=True)
+    out = all_test_results(raw_tables(spark, data_dir), dashboard.executive_dashboard(m.fact, m.dimension), cohorts.cohort_report(m.fact))
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs.common import dataset_store
-from orderlens.streaming import events, order_status, payments
+from orderlens.streaming import daily_revenue, events, order_status, payments
 
 
 def streaming_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,9 @@ def streaming_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the session stream over every landed file and return the sessions table."""
     store = dataset_store(spark, data_dir, "streaming/visitor_sessions")
     return events.maintain_visitor_sessions(spark, data_dir, store, f"{store.root}/_checkpoints")
+
+
+def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the order and payment streams over every landed file and return revenue per order date."""
+    store = dataset_store(spark, data_dir, "streaming/daily_revenue")
+    return daily_revenue.maintain_daily_revenue(spark, data_dir, store, f"{store.root}/_checkpoints")

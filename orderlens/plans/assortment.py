@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.metrics import safe_ratio
 from orderlens.operators.ranks import rank_in_group
 from orderlens.plans.commerce import line_revenue
 from orderlens.sources.store import scratch_table
@@ -71,5 +72,5 @@ def underperforming_products(products: DataFrame, order_lines: DataFrame, site_e
         "product_id", "product_name", "category", "is_active", F.coalesce("units", zero).alias("units"),
         F.coalesce("orders", zero).alias("orders"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
         F.coalesce("product_views", zero).alias("product_views"))
-    found = found.withColumn("orders_per_view", F.when(F.col("product_views") > 0, F.col("orders") / F.col("product_views")).otherwise(0.0))
+    found = found.withColumn("orders_per_view", safe_ratio("orders", "product_views"))
     return rank_in_group(found, ["category", "is_active"], "units", "product_id", "weakness_rank")

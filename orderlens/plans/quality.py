@@ -17,6 +17,7 @@ from orderlens.functions.labels import ORDER_STATUSES, PAYMENT_METHODS
 from orderlens.functions.metrics import date_spine
 from orderlens.functions.money import money
 from orderlens.sources.raw import RawTables
+from orderlens.sources.store import scratch_table
 
 def check_unique(df: DataFrame, col: str, test_name: str) -> DataFrame:
     """Non-NULL values found on more than one row, with their row counts."""
@@ -67,7 +68,7 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str,
 def source_test_suite(raw: RawTables) -> dict[str, DataFrame]:
     """The 18 declared source tests, by name; each gives its failing values.
 
-    The not-null tests of one table share a single scan.
+    The not-null tests of one table are one scan, whose few rows are stored for them.
     """
     c, o, p = raw.customers, raw.orders, raw.payments
     nn = {
@@ -81,7 +82,7 @@ def source_test_suite(raw: RawTables) -> dict[str, DataFrame]:
         "unique_payments_id": check_unique(p, "id", "unique_payments_id"),
     }
     for table, (df, cols) in nn.items():
-        per_table = check_not_null(df, cols, f"not_null_{table}")
+        per_table = scratch_table(check_not_null(df, cols, f"not_null_{table}"), f"not-null-{table}")
         for col in cols:
             name = f"not_null_{table}_{col}"
             suite[name] = per_table.where(F.col("test_name") == name)

@@ -47,17 +47,16 @@ def _numbered(df: DataFrame, column: str) -> DataFrame:
     return ids.select(column, F.col("_gp_pos").cast("int").alias(f"{column}_at"))
 
 
-def best_products(customers: DataFrame, products: DataFrame, k: int, popularity_weight: float) -> DataFrame:
+def best_products(customers: DataFrame, products: DataFrame, k: int, popularity_weight: float, rank: int) -> DataFrame:
     """The ``k`` products of one block that suit each customer best.
 
-    ``customers`` has ``customer_id``, ``features`` and ``bought`` (product ids);
+    ``customers`` has ``customer_id``, ``features`` (``rank`` numbers) and ``bought`` (product ids);
     ``products`` has ``product_id``, ``features`` (null for what nobody bought) and
     ``popularity``, and holds no more than :data:`BLOCK` rows.
     """
     rows = products.orderBy("product_id").collect()
     ids = np.array([r.product_id for r in rows], np.int64)
     popularity = np.array([r.popularity for r in rows], np.float32) * popularity_weight
-    rank = max((len(r.features) for r in rows if r.features), default=1)
     vectors = np.array([r.features or [0.0] * rank for r in rows], np.float32).reshape(len(rows), rank)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +64,7 @@ def best_products(customers: DataFrame, products: DataFrame, k: int, popularity_
             for start in range(0, batch.num_rows if len(ids) else 0, CHUNK):
                 part = batch.slice(start, CHUNK)
                 customer_ids = part["customer_id"].to_numpy()
-                wanted = part["features"].flatten().to_numpy().reshape(len(customer_ids), -1)
+                wanted = part["features"].flatten().to_numpy().reshape(-1, rank)
                 scores = wanted @ vectors.T + popularity
                 lists = part["bought"]
                 owner = np.repeat(np.arange(len(customer_ids)), lists.value_lengths().to_numpy())
@@ -111,7 +110,7 @@ def product_recommendations(raw_orders: DataFrame, order_lines: DataFrame, produ
         "product_id", "features", F.coalesce("popularity", F.lit(0.0)).alias("popularity"), F.floor(F.col("_gp_pos") / BLOCK).alias("block")), "catalogue")
 
     blocks = [row.block for row in catalogue.select("block").distinct().orderBy("block").collect()]
-    found = [best_products(customers, catalogue.where(F.col("block") == block), k, popularity_weight) for block in blocks or [0]]
+    found = [best_products(customers, catalogue.where(F.col("block") == block), k, popularity_weight, rank) for block in blocks or [0]]
     if len(found) == 1:
         return found[0]
     merged = found[0]

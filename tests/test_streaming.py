@@ -4,14 +4,17 @@ redeliveries and restarts."""
 from __future__ import annotations
 
 import tempfile
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from orderlens.functions.labels import ORDER_STATUSES
 from orderlens.plans import commerce, staging
+from orderlens.sources.partitions import PartitionedTable
 from orderlens.sources.raw import read_raw
+from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.store import TableStore
-from orderlens.streaming import events, order_status, payments
+from orderlens.streaming import daily_revenue, events, order_status, payments
 from tests.compare import diff
 
 
@@ -72,3 +75,39 @@ def test_session_stream_matches_batch(spark, small_dir):
                                            pattern="*.parquet")
     want = commerce.visitor_sessions(ev)
     assert not diff(rows(got, events.SESSION_COLUMNS), rows(want, events.SESSION_COLUMNS))
+
+
+def test_daily_revenue_whichever_side_comes_first(spark, small_dir, tmp_path):
+    """Rows land in three lots, with payments before their orders and some lots twice; the job stops
+    and starts again in between."""
+    orders, payments_ = read_raw(spark, small_dir, "raw_orders"), read_raw(spark, small_dir, "raw_payments")
+    folder, checkpoint, store = str(tmp_path / "in"), str(tmp_path / "state"), TableStore(spark, str(tmp_path / "store"))
+
+    def lot(df, k):
+        return df.where(F.pmod(F.xxhash64("id"), F.lit(3)) == k)
+
+    for order_lot, payment_lot in ((0, 2), (1, 2), (2, 0), (0, 1)):
+        lot(orders, order_lot).coalesce(1).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+        lot(payments_, payment_lot).coalesce(1).write.mode("append").parquet(f"{folder}/raw_payments.parquet")
+        got = daily_revenue.maintain_daily_revenue(spark, folder, store, checkpoint, max_files=1, range_size=100)
+    want = daily_revenue.maintain_daily_revenue(spark, small_dir, TableStore(spark, str(tmp_path / "whole")), str(tmp_path / "other"))
+    assert got.count() > 0 and not diff(rows(got, got.columns), rows(want, got.columns))
+
+
+def test_late_payment_rewrites_only_its_range(spark, tmp_path):
+    at = datetime(2025, 1, 1)
+    folder, store = str(tmp_path / "in"), TableStore(spark, str(tmp_path / "store"))
+    order = [(n, 1, date(2025, 1, 1 + n // 10), "placed", at) for n in range(30)]
+    spark.createDataFrame(order, SCHEMAS["raw_orders"]).write.parquet(f"{folder}/raw_orders.parquet")
+    spark.createDataFrame([(1, 5, "coupon", 100, at)], SCHEMAS["raw_payments"]).write.parquet(f"{folder}/raw_payments.parquet")
+
+    def run():
+        got = daily_revenue.maintain_daily_revenue(spark, folder, store, str(tmp_path / "state"), range_size=10)
+        table = PartitionedTable(store, "order_payments", daily_revenue.ROWS, F.col("order_id"))
+        return {r.order_date.day: float(r.revenue) for r in got.collect()}, table.folders()
+
+    before, folders = run()
+    spark.createDataFrame([(2, 25, "coupon", -50, at)], SCHEMAS["raw_payments"]).write.mode("append").parquet(f"{folder}/raw_payments.parquet")
+    after, now = run()
+    assert (before, after) == ({1: 1.0, 2: 0.0, 3: 0.0}, {1: 1.0, 2: 0.0, 3: -0.5})
+    assert {part for part in now if now[part] != folders[part]} == {"2"}
