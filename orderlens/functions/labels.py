@@ -29,15 +29,6 @@ def first_match(rules: list[tuple[Column, object]], default=None) -> Column:
     return expr.otherwise(default if isinstance(default, Column) else F.lit(default))
 
 
-def payment_category(method: Column) -> Column:
-    """Exact, case-sensitive grouping of payment methods; anything else is 'other'."""
-    return first_match([
-        (method == "credit_card", "card_payment"),
-        (method == "bank_transfer", "bank_payment"),
-        (method.isin("coupon", "gift_card"), "promotional_payment"),
-    ], "other")
-
-
 def customer_segment(spend: Column, s: Settings = DEFAULT) -> Column:
     """Value segment of a customer from completed spend in dollars."""
     return first_match([

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.jobs.common import marts, raw_tables
 from orderlens.plans import approx, commerce, orders, rfm
+from orderlens.settings import DEFAULT, Settings
 from orderlens.sources.raw import read_raw
 
 
@@ -23,19 +24,19 @@ def payment_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.payment_category_summary(read_raw(spark, data_dir, "raw_payments"))
 
 
-def quarterly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_revenue_growth(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Revenue per calendar quarter and growth over the previous quarter with orders."""
-    return orders.quarterly_revenue_growth(marts(spark, data_dir).fact)
+    return orders.quarterly_revenue_growth(marts(spark, data_dir, s).fact)
 
 
-def payment_method_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_method_monthly_trend(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Per month: card, bank, coupon and other amounts, total, card share and coupon orders."""
-    return orders.payment_method_monthly_trend(marts(spark, data_dir).fact)
+    return orders.payment_method_monthly_trend(marts(spark, data_dir, s).fact)
 
 
-def monthly_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_return_rate(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Per month: orders, returned or pending-return orders, return rate and their revenue."""
-    return orders.monthly_return_rate(marts(spark, data_dir).fact)
+    return orders.monthly_return_rate(marts(spark, data_dir, s).fact)
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,27 +104,27 @@ def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFram
     return approx.approx_daily_unique_visitors(read_raw(spark, data_dir, "site_events"))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Per month: paid orders and approximate median, 90th and 99th percentile of paid totals."""
-    return approx.approx_order_value_quantiles(marts(spark, data_dir).fact)
+    return approx.approx_order_value_quantiles(marts(spark, data_dir, s).fact)
 
 
-def approx_monetary_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monetary_quintiles(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Monetary score 1-5 from approximate 20/40/60/80% cut points: one plus the number of cut
     points strictly below the customer's spend."""
-    m = marts(spark, data_dir)
+    m = marts(spark, data_dir, s)
     return approx.approx_monetary_quintiles(rfm.rfm_metrics(m.fact, m.dimension, m.settings))
 
 
-def payment_method_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_method_switching(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Per customer with paid completed orders: how often an order's set of payment methods differs
     from that of the customer's previous paid completed order (by date, then order id), as a
     count and a rate."""
-    return orders.payment_method_switching(marts(spark, data_dir).fact)
+    return orders.payment_method_switching(marts(spark, data_dir, s).fact)
 
 
-def session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_attribution(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Per session entry page (path of the first event's URL) and referrer (of the first event; NULL
     for direct visits): sessions, converted sessions, orders bought in them and those orders'
     revenue from the order fact."""
-    return commerce.session_attribution(read_raw(spark, data_dir, "site_events"), marts(spark, data_dir).fact)
+    return commerce.session_attribution(read_raw(spark, data_dir, "site_events"), marts(spark, data_dir, s).fact)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.jobs.common import dataset_store, marts, raw_tables
 from orderlens.plans import cohorts, dashboard, orders, quality
-from orderlens.settings import DEFAULT
+from orderlens.settings import DEFAULT, Settings
 from orderlens.sources.raw import RawTables, read_raw
 
 # the freshness check runs eight hours after the extract
@@ -50,11 +50,11 @@ def all_test_results(raw: RawTables, dashboard_rows: DataFrame, cohort_rows: Dat
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_all_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_tests(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Pass or fail for each of the 18 source tests and the two report tests,
     with the number of failing rows each found."""
-    m = marts(spark, data_dir, materialize=True)
-    out = all_test_results(raw_tables(spark, data_dir), dashboard.executive_dashboard(m.fact, m.dimension), cohorts.cohort_report(m.fact))
+    m = marts(spark, data_dir, s, materialize=True)
+    out = all_test_results(raw_tables(spark, data_dir), dashboard.executive_dashboard(m.fact, m.dimension, s), cohorts.cohort_report(m.fact, s))
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
@@ -69,10 +69,10 @@ def source_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_freshness(tables, FRESHNESS_NOW)
 
 
-def daily_revenue_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_monitor(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Daily revenue over a gap-free calendar from the first to the last order date, flagged 'below'
     or 'above' the inclusive bounds, else 'ok'."""
-    return quality.daily_revenue_monitor(marts(spark, data_dir).fact)
+    return quality.daily_revenue_monitor(marts(spark, data_dir, s).fact)
 
 
 def customer_count_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +80,10 @@ def customer_count_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.customer_count_monitor(read_raw(spark, data_dir, "raw_customers"))
 
 
-def reporting_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_period_summary(spark: SparkSession, data_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Business totals over order dates in [start, end]; zeros when empty."""
-    return orders.reporting_period_summary(marts(spark, data_dir).fact, DEFAULT.period_start,
-                                           DEFAULT.period_end)
+    return orders.reporting_period_summary(marts(spark, data_dir, s).fact, s.period_start,
+                                           s.period_end)
 
 
 def load_and_validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:

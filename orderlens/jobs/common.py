@@ -26,7 +26,7 @@ def marts(spark: SparkSession, data_dir: str, s: Settings = DEFAULT, materialize
 
 # Version of the layout of state kept across runs (stored tables, stream
 # checkpoints); raising it makes jobs start from fresh state.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def dataset_store(spark: SparkSession, data_dir: str, area: str) -> TableStore:

@@ -17,8 +17,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.jobs import core
 from orderlens.jobs.common import dataset_store, raw_tables
-from orderlens.plans import cohorts, dashboard, marts, quality, rfm, staging, summary
+from orderlens.plans import cohorts, dashboard, marts, quality, rfm, summary
 from orderlens.settings import DEFAULT, Settings
 from orderlens.sources.raw import RawTables, load_csv, seed_path
 from orderlens.sources.schemas import SCHEMAS
@@ -91,10 +92,10 @@ def _analytics_steps(store: TableStore, s: Settings) -> list[Step]:
     ]
 
 
-def _publish_staging(raw: RawTables) -> None:
-    publish_view(staging.stage_customers(raw.customers), "stg_customers")
-    publish_view(staging.stage_orders(raw.orders), "stg_orders")
-    publish_view(staging.stage_payments(raw.payments), "stg_payments")
+def _publish_staging(spark: SparkSession, data_dir: str) -> None:
+    core.stage_customers(spark, data_dir)
+    core.stage_orders(spark, data_dir)
+    core.stage_payments(spark, data_dir)
 
 
 def daily_analytics_refresh(spark: SparkSession, data_dir: str, run_name: str | None = None,
@@ -102,7 +103,7 @@ def daily_analytics_refresh(spark: SparkSession, data_dir: str, run_name: str |
     """Staging views, dimension, fact, the analytics reports, then their tests."""
     store = dataset_store(spark, data_dir, "warehouse")
     raw = raw_tables(spark, data_dir)
-    _publish_staging(raw)
+    _publish_staging(spark, data_dir)
     steps = _model_steps(store, raw, s) + _analytics_steps(store, s) + _test_steps(store, raw)
     return run_steps(store, run_name or f"daily-{s.as_of.isoformat()}", steps)
 
@@ -123,7 +124,7 @@ def weekly_full_refresh(spark: SparkSession, data_dir: str, run_name: str | None
                          (lambda df=df: df.where(F.col("_reason").isNull()).drop("_reason"))))
         land.append(Step(f"quarantine_{name}", f"quarantine/{name}",
                          (lambda df=df: df.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"))))
-    _publish_staging(raw)
+    _publish_staging(spark, data_dir)
 
     def business_summary():
         return summary.business_summary(store.read("fact_orders"), store.read("dim_customers"), s)

@@ -3,9 +3,8 @@ order, followed month by month.
 
 The cohort month of each order comes from a per-customer aggregate joined
 back on the customer key rather than from a window over each customer's
-orders: the aggregate combines map-side, and no customer's orders are sorted.
-When the aggregate is too large to broadcast, all orders of one customer meet
-in one task of that join.
+orders: the aggregate combines map-side, no customer's orders are sorted, and the
+join splits customers with very many orders over several tasks.
 """
 
 from __future__ import annotations
@@ -15,9 +14,11 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import calendar, labels
 from orderlens.functions.money import mean, money, pct, ratio
+from orderlens.operators.hot_keys import join_hot_keys
 from orderlens.operators.stack import stack_reports
 from orderlens.plans.dashboard import with_payment_mix
 from orderlens.settings import DEFAULT, Settings
+from orderlens.sources.store import scratch_table
 
 
 def completed_fact(fact: DataFrame) -> DataFrame:
@@ -48,9 +49,9 @@ def cohort_activity(fact: DataFrame) -> DataFrame:
     """Each completed order with its customer's cohort month, its own month
     and the whole months elapsed since the cohort month."""
     done = completed_fact(fact)
-    cohorts = done.groupBy("customer_id").agg(
-        calendar.month_start(F.min("order_date")).alias("cohort_month"))
-    a = done.join(cohorts, "customer_id")
+    cohorts = scratch_table(done.groupBy("customer_id").agg(
+        calendar.month_start(F.min("order_date")).alias("cohort_month"), F.count("*").alias("rows")), "cohort-months")
+    a = join_hot_keys(done, cohorts.drop("rows"), "customer_id", cohorts.select("customer_id", "rows"), "order_id", "inner")
     order_month = calendar.month_start(F.col("order_date"))
     return a.select(
         "order_id",

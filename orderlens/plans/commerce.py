@@ -114,11 +114,6 @@ def conversion_funnel_daily(site_events: DataFrame) -> DataFrame:
         F.coalesce("purchases", F.lit(0).cast("long")).alias("purchases"))
 
 
-def unique_events(site_events: DataFrame) -> DataFrame:
-    """The click stream with redelivered events (same event id) kept once."""
-    return site_events.dropDuplicates(["event_id"])
-
-
 def aggregate_sessions(events_with_start: DataFrame) -> DataFrame:
     """One row per visitor session from events tagged with their session start."""
     et = F.col("event_type")

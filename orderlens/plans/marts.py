@@ -4,8 +4,8 @@ and the order fact.
 Aggregates are computed before they are joined (one row per key), so every
 join is one-to-one or many-to-one and never fans out. Joins are left to
 Catalyst: a side is broadcast only when adaptive execution measures it below
-the broadcast threshold. When the customer side is too large for that, all
-orders of one customer meet in one task of the fact's customer join.
+the broadcast threshold. The fact's customer join splits customers with very many
+orders over several tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import calendar, labels
 from orderlens.functions.money import cents_to_usd, money, ratio
+from orderlens.operators.hot_keys import join_hot_keys
 from orderlens.plans import staging
 from orderlens.settings import DEFAULT, Settings
 from orderlens.sources.raw import RawTables
@@ -152,7 +153,9 @@ def order_fact(raw: RawTables, dimension: DataFrame | None = None, s: Settings =
         "customer_segment",
         "customer_status",
     )
-    f = orders.join(rollup, "order_id", "left").join(cust, "customer_id", "left")
+    rows_per_customer = raw.orders.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("customer_id")).agg(
+        F.count("*").alias("rows"))
+    f = join_hot_keys(orders.join(rollup, "order_id", "left"), cust, "customer_id", rows_per_customer, "order_id")
     zero = F.lit(0)
     d = F.col("order_date")
     f = f.select(

@@ -28,12 +28,6 @@ RECOMMENDED = {
 }
 
 
-def shuffle_partitions(input_bytes: int, target_bytes: int = 256 * MB, minimum: int = 8) -> int:
-    """Initial shuffle partition count so each partition holds about ``target_bytes``;
-    adaptive execution coalesces from there."""
-    return max(minimum, -(-input_bytes // target_bytes))
-
-
 def builder(app_name: str = "orderlens", master: str | None = None,
             conf: dict[str, str] | None = None) -> SparkSession.Builder:
     """A session builder with the recommended settings, then ``conf`` on top."""

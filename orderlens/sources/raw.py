@@ -28,14 +28,15 @@ def seed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/seeds/{name}.csv"
 
 
-def load_csv(spark: SparkSession, path: str, name: str, header: bool = True) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, name: str, header: bool = True, line_breaks: bool = True) -> DataFrame:
     """Load a raw table (or a seed) exported as CSV, typed by the declared schema.
 
     Timestamps in the file are read as UTC instants in ISO form. Text is kept
     exactly as written: blanks are not trimmed, an empty quoted field is an
     empty string and an empty unquoted field is NULL. Quotes inside a quoted field
-    are doubled, and it may hold line breaks. A value that does not fit its type
-    fails the load.
+    are doubled, and it may hold line breaks, for which each file is read in one
+    task; with ``line_breaks`` false, large files are split. A value that does not fit
+    its type fails the load.
     """
     return (
         spark.read.schema(SCHEMAS[name])
@@ -45,7 +46,7 @@ def load_csv(spark: SparkSession, path: str, name: str, header: bool = True) ->
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
         .option("escape", '"')
         .option("nullValue", "\0")  # else an empty string would count as NULL too
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("mode", "FAILFAST")
         .csv(path)
     )

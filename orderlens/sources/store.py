@@ -17,17 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` as a temporary view that is recomputed on every read."""
+    """Expose ``df`` as a temporary view, recomputed on every read from the files that it had when made."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
-def shared_dir(spark: SparkSession, key: str = "spark.checkpoint.dir") -> str:
-    """A folder on storage that every executor sees, from the session's settings."""
-    value = spark.conf.get(key, None)
-    if not value:
-        raise ValueError(f"{key} is not set; set it to a shared folder")
-    return value.rstrip("/")
+def publish_file_view(spark: SparkSession, name: str, path: str, columns: list[str]) -> DataFrame:
+    """Expose SQL ``columns`` of the Parquet files at ``path`` as a temporary view.
+
+    The view is kept as text, so each read lists the files again and sees those
+    that have landed since.
+    """
+    quoted = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{quoted}`")
+    return spark.table(name)
 
 
 class TableStore:

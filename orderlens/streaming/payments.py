@@ -22,7 +22,7 @@ def split_payment_stream(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     unique = raw.dropDuplicates(RAW_COLUMNS)
     ok = F.col("id").isNotNull() & F.col("amount").isNotNull()
-    staged = unique.where(ok).select(*staging.staged_payment_columns(), "ingested_at")
+    staged = unique.where(ok).selectExpr(*staging.PAYMENT_COLUMNS, "ingested_at")
     quarantined = unique.where(~ok).withColumn(
         "reason", F.when(F.col("id").isNull(), F.lit("id is null")).otherwise(F.lit("amount is null")))
     return staged, quarantined

@@ -6,9 +6,11 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.hot_keys import join_hot_keys
 from orderlens.operators.quantiles import exact_ntile, tile_of
 from orderlens.operators.sequence import asof_lookup, previous_in_key, sessionize, time_bucket
 
@@ -106,3 +108,22 @@ def test_asof_lookup_matches_scan(spark):
         cands = [(rt, v) for kk, rt, v in right if kk == k and rt < t]
         want[i] = max(cands)[1] if cands else None
     assert got == want
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_hot_key_is_joined_in_several_tasks(spark, how):
+    many = spark.createDataFrame([(1 if n < 300 else n % 9 or None, n) for n in range(400)], "k int, n int")
+    one = spark.createDataFrame([(k, f"name{k}") for k in (1, 1, 2, 3)], "k int, name string")
+    counts = many.groupBy("k").agg(F.count("*").alias("rows"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = join_hot_keys(many, one, "k", counts, "n", how, rows_per_slice=20)
+        tasks = joined.where("k = 1").select(F.spark_partition_id()).distinct().count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert tasks > 3
+    assert sorted(map(str, joined.collect())) == sorted(map(str, many.join(one, "k", how).collect()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.jobs import core, history, refresh, reports
 from orderlens.plans import cohorts, rfm, summary
+from orderlens.settings import Settings
 from orderlens.sources.raw import load_csv, read_raw, seed_path, table_path
 from orderlens.sources.schemas import SCHEMAS
 from orderlens.streaming.payments import ingest_payments
@@ -89,3 +90,18 @@ def test_payment_mix_of_first_orders(spark, sf_dir):
     assert all(abs(float(r.cohort_retention_rate) - 100 * back[r.cohort_month] / sizes[r.cohort_month]) < 0.006 for r in found)
     retained = {(r.customer_id) for r in reports.cohort_activity(spark, sf_dir).where("period_number >= 1").collect()}
     assert sum(back.values()) == len(retained)
+
+
+def test_staged_view_sees_orders_that_land_later(spark, small_dir, landing):
+    core.stage_orders(spark, landing)
+    before = spark.table("stg_orders").count()
+    land_the_rest(spark, small_dir, landing)
+    assert 0 < before < spark.table("stg_orders").count() == read_raw(spark, small_dir, "raw_orders").count()
+
+
+def test_dimension_of_another_day(spark, small_dir):
+    """Statuses are measured against the day of the settings."""
+    later = Settings(as_of=dt.date(2027, 1, 1))
+    statuses = {r.customer_status for r in core.customer_dimension(spark, small_dir, later).select("customer_status").distinct().collect()}
+    assert statuses == {"Churned", "Never Ordered"}
+    assert core.customer_dimension(spark, small_dir).where("customer_status = 'Active'").count() > 0

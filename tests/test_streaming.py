@@ -36,8 +36,8 @@ def test_payment_ingest_exactly_once(spark, small_dir):
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
     got = payments.ingest_payments(spark, folder, out, ck, max_files=1, pattern="*.parquet")
     cols = payments.STAGED_COLUMNS
-    want = raw.where("id is not null and amount is not null").distinct().select(
-        *staging.staged_payment_columns(), "ingested_at")
+    want = raw.where("id is not null and amount is not null").distinct().selectExpr(
+        *staging.PAYMENT_COLUMNS, "ingested_at")
     first = rows(got, cols)
     assert not diff(first, rows(want, cols))
     # a rerun from the checkpoint adds nothing
@@ -111,3 +111,31 @@ def test_late_payment_rewrites_only_its_range(spark, tmp_path):
     after, now = run()
     assert (before, after) == ({1: 1.0, 2: 0.0, 3: 0.0}, {1: 1.0, 2: 0.0, 3: -0.5})
     assert {part for part in now if now[part] != folders[part]} == {"2"}
+
+
+def test_batches_write_only_the_parts_they_touch(spark, tmp_path):
+    """Each stream runs, stops and starts again with rows of another month or range of ids."""
+    def event(n, day):
+        at = datetime(2025, *day)
+        return (n, f"v{n % 2}", None, "page_view", at, at, "/", None, None, "x", None)
+
+    def status(order_id):
+        return (order_id, "shipped", datetime(2025, 5, 1), datetime(2025, 5, 1), "warehouse")
+
+    lots = {
+        "site_events": [[event(1, (1, 5)), event(2, (2, 5))], [event(3, (2, 6)), event(4, (3, 1))]],
+        "order_status_updates": [[status(5), status(15)], [status(16), status(25)]],
+    }
+    store, folder = TableStore(spark, str(tmp_path / "store")), str(tmp_path / "in")
+    tables = {"counts": events.counts_table(store, "events"), "sessions": events.sessions_table(store), "statuses": order_status.current_table(store, 10)}
+    seen = []
+    for lot in (0, 1):
+        for name, rows_of in lots.items():
+            spark.createDataFrame(rows_of[lot], SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+        counts = events.maintain_event_counts(spark, folder, store, str(tmp_path / "counts"))
+        sessions = events.maintain_visitor_sessions(spark, folder, store, str(tmp_path / "sessions"))
+        statuses = order_status.maintain_current_status(spark, folder, store, str(tmp_path / "statuses"), range_size=10)
+        seen.append({name: table.folders() for name, table in tables.items()})
+    assert (counts.count(), sessions.count(), statuses.count()) == (4, 4, 4)
+    same = {name: {part for part, at in seen[1][name].items() if seen[0][name].get(part) == at} for name in tables}
+    assert same == {"counts": {"2025-01-01"}, "sessions": {"2025-01-01"}, "statuses": {"0"}}
