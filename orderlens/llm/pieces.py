@@ -24,6 +24,8 @@ from orderlens.sources.raw import table_path
 
 MARKER = "▁"
 MEMO_PARTS = 250_000
+CHUNK_CHARS = 2_000_000  # characters whose new parts are searched together
+SHORT_BYTES = 64  # longer parts are searched one by one
 CODED = "_orderlens_pieces"  # holds the coded text until its fields become columns
 
 
@@ -107,26 +109,117 @@ def read_vocabulary(path: str | None = None) -> dict:
                       {int(model.id_to_piece(i)[3:-1], 16): i for i in ids if model.is_byte(i)})
 
 
-class Encoder(dict):
+class Encoder:
     """Ids (32-bit, as bytes) of each part of a text, found once and remembered
-    for up to ``MEMO_PARTS`` parts."""
+    for up to ``MEMO_PARTS`` parts. Each part is decoded again when it is found;
+    ``changed`` holds those that do not come back as they were."""
 
     def __init__(self, tables: dict):
-        super().__init__()
         self.tables = tables
+        self.memo: dict[str, bytes] = {}
+        self.changed: set[str] = set()
         self.base, self.check, self.value, self.scores = (
             memoryview(tables[name]) for name in ("base", "check", "value", "scores"))
 
-    def __missing__(self, part: str) -> bytes:
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """The ids of each text, and whether they give it back: what a list of ids stands for
+        is what its parts stand for, one after the other."""
+        split = re.compile(self.tables["parts"]).findall
+        parts = [split(" " + text) if text else [] for text in texts]
+        new = self.encode_parts(list(set().union(*parts).difference(self.memo)))
+        full = len(self.memo) >= MEMO_PARTS
+        self.memo.update(new)
+        rows = [b"".join(map(self.memo.__getitem__, row)) for row in parts]
+        restored = [self.changed.isdisjoint(row) if self.changed else True for row in parts]
+        if full:
+            for part in new:
+                del self.memo[part]
+        return rows, restored
+
+    def encode_parts(self, parts: list[str]) -> dict[str, bytes]:
+        """The ids of each part. Short ones are searched together."""
+        marked = [part.replace(" ", MARKER).encode() for part in parts]
+        short = [k for k, (part, data) in enumerate(zip(parts, marked)) if len(data) <= SHORT_BYTES and MARKER not in part]
+        found = dict(zip([parts[k] for k in short], self.best_paths([marked[k] for k in short])))
+        for part in parts:
+            if found.get(part) is None:
+                found[part] = self.encode_part(part)
+        raw = self.tables["raw"]
+        for part in parts:
+            if b"".join(map(raw.__getitem__, memoryview(found[part]).cast("i"))) != part.encode():
+                self.changed.add(part)
+        return found
+
+    def encode_part(self, part: str) -> bytes:
         ids: list[int] = []
         for k, plain in enumerate(part.split(MARKER)):
             if k:  # a marker of the text's own is no blank: write its bytes
                 ids += [self.tables["bytes"][b] for b in MARKER.encode()]
             ids += self.best_path(plain.replace(" ", MARKER).encode())
-        found = np.array(ids, np.int32).tobytes()
-        if len(self) < MEMO_PARTS:
-            self[part] = found
-        return found
+        return np.array(ids, np.int32).tobytes()
+
+    def best_paths(self, words: list[bytes]) -> list[bytes | None]:
+        """What :meth:`best_path` finds for each word, all words at once: place by place, the
+        words that have a path to it follow the trie together. None for words with
+        characters that no piece covers."""
+        if not words:
+            return []
+        base, check, value, scores = (self.tables[name] for name in ("base", "check", "value", "scores"))
+        lengths = np.array([len(word) for word in words])
+        width = lengths.max()
+        data = np.zeros((len(words), width), np.uint8)
+        data[np.arange(width) < lengths[:, None]] = np.frombuffer(b"".join(words), np.uint8)
+        best = np.full((len(words), width + 1), -np.inf)
+        best[:, 0] = 0
+        back = np.zeros((len(words), width + 1), np.int16)
+        piece_at = np.full((len(words), width + 1), -1, np.int32)
+        for start in range(width):
+            rows = np.flatnonzero((lengths > start) & (best[:, start] > -np.inf))
+            state = np.zeros(len(rows), np.int32)
+            for end in range(start + 1, width + 1):
+                inside = lengths[rows] >= end
+                rows, state = rows[inside], state[inside]
+                step = base[state] + data[rows, end - 1] + 1
+                known = check[step] == state
+                rows, state = rows[known], step[known]
+                if not len(rows):
+                    break
+                piece = value[state]
+                score = np.where(piece >= 0, best[rows, start] + scores[piece], -np.inf)
+                better = score > best[rows, end]
+                at = rows[better]
+                best[at, end], back[at, end], piece_at[at, end] = score[better], start, piece[better]
+        # A path through unknown characters might be better than one without only where a
+        # character has no piece of its own, and such words are left to the plain search.
+        covered = np.isfinite(best[np.arange(len(words)), lengths]) & self._all_characters_known(data, lengths)
+        steps, rows, place = [], np.flatnonzero(covered), lengths.copy()
+        counts = np.zeros(len(words), np.int64)
+        while len(rows):
+            steps.append((rows, piece_at[rows, place[rows]]))
+            counts[rows] += 1
+            place[rows] = back[rows, place[rows]]
+            rows = rows[place[rows] > 0]
+        ends = np.cumsum(counts)
+        ids = np.empty(counts.sum(), np.int32)
+        for k, (rows, pieces) in enumerate(steps):
+            ids[ends[rows] - 1 - k] = pieces
+        joined = ids.tobytes()
+        return [joined[4 * (end - n):4 * end] if n else None for end, n in zip(ends.tolist(), counts.tolist())]
+
+    def _all_characters_known(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether each word has only characters that are pieces by themselves."""
+        base, check, value = (self.tables[name] for name in ("base", "check", "value"))
+        inside = np.arange(data.shape[1]) < lengths[:, None]
+        tail = inside & (data & 0xC0 == 0x80)
+        state, known = np.zeros(data.shape, np.int32), np.ones(data.shape, bool)
+        for k in range(data.shape[1]):
+            before = np.where(tail[:, k], state[:, k - 1], 0) if k else state[:, 0]
+            step = base[before] + data[:, k] + 1
+            known[:, k] = check[step] == before
+            state[:, k] = np.where(known[:, k], step, 0)
+        # a character ends where the next byte starts another one
+        last = inside & ~np.pad(tail[:, 1:], ((0, 0), (0, 1)))
+        return (~inside | (known & (~last | (value[state] >= 0)))).all(1)
 
     def best_path(self, data: bytes) -> list[int]:
         base, check, value, scores = self.base, self.check, self.value, self.scores
@@ -162,12 +255,17 @@ class Encoder(dict):
         return ids[::-1]
 
 
-def encode_texts(texts: pa.Array, encoder: Encoder) -> Iterator[bytes]:
-    """The ids of each text, one after the other."""
-    split = re.compile(encoder.tables["parts"]).finditer
-    for text in texts:
-        text = text.as_py()
-        yield b"".join([encoder[part[0]] for part in split(" " + text)]) if text else b""
+def encode_texts(texts: pa.Array, encoder: Encoder) -> tuple[list[bytes], list[bool]]:
+    """The ids of each text and whether they give it back, a few million characters at a time."""
+    rows, restored, held, size = [], [], [], 0
+    for k, text in enumerate(texts, 1):
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size >= CHUNK_CHARS or k == len(texts):
+            for done, more in zip((rows, restored), encoder.encode(held)):
+                done += more
+            held, size = [], 0
+    return rows, restored
 
 
 def decode_ids(ids: np.ndarray, raw: list[bytes]) -> str:
@@ -194,7 +292,7 @@ def encode(text: Column, tables: dict, spark: SparkSession) -> Column:
 
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield as_lists(list(encode_texts(texts, shared_encoder(shared))))
+            yield as_lists(encode_texts(texts, shared_encoder(shared))[0])
 
     return F.arrow_udf(ids, "array<int>")(text)
 
@@ -216,15 +314,13 @@ def add_pieces(docs: DataFrame, tables: dict) -> DataFrame:
     the ids gives the text again (a null text counts as empty). Columns of these
     names that ``docs`` already has are replaced.
 
-    Each text is encoded and decoded in one Python worker, so a task needs no second one.
+    Parts of texts are encoded and decoded in one Python worker, so a task needs no second one.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"tables": tables})
 
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = list(encode_texts(texts, shared_encoder(shared)))
-            restored = [decode_ids(np.frombuffer(row, np.int32), shared.value["tables"]["raw"]) == (text.as_py() or "")
-                        for row, text in zip(rows, texts)]
+            rows, restored = encode_texts(texts, shared_encoder(shared))
             yield pa.StructArray.from_arrays([as_lists(rows), pa.array(restored, pa.bool_())], ["token_ids", "restored"])
 
     coded = F.arrow_udf(code, "token_ids array<int>, restored boolean")(F.col("text"))

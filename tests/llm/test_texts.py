@@ -5,6 +5,7 @@ import math
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,10 +191,18 @@ def test_pieces_restore_every_text(docs, none):
     tables = pieces.read_vocabulary()
     found = pieces.add_pieces(docs, tables)
     assert found.where("not restored").count() == 0
+    decoded = found.withColumn("decoded", pieces.decode(F.col("token_ids"), tables, docs.sparkSession))
+    assert decoded.where("decoded != coalesce(text, '')").count() == 0
     assert found.where("text is null").first().n_tokens == 0
     assert pieces.add_pieces(none, tables).count() == 0
 
 
+def test_texts_that_do_not_come_back_are_told():
+    lossy = pieces.vocabulary(["▁a", "b", *[f"<{b}>" for b in range(256)]], [-1.5] * 258, {b: 2 + b for b in range(256)})
+    lossy["raw"][1] = b"?"  # a piece that decodes to something else
+    assert pieces.encode_texts(pa.array(["a c", "a b", None]), pieces.Encoder(lossy))[1] == [True, False, True]
+
+
 def test_best_path_has_the_highest_score():
     names = ["▁", "a", "b", "ab", "▁a", "ba", "▁ab"]
     scores = [-2.5, -3.1, -3.3, -2.2, -4.1, -1.3, -5.9]
