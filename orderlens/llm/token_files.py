@@ -15,9 +15,10 @@ read alone and any part of a document located without decoding the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-import zlib
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,26 +48,38 @@ PARTS = re.compile(
 
 
 class WordEncoder:
-    """Ids of whole texts as little-endian 32-bit integers.
+    """Ids of whole texts as little-endian 32-bit integers, as the tokenizer gives them.
 
-    Words repeat, so frequent ones are encoded once and remembered, up to
-    ``MEMO_WORDS`` of them.
+    Words repeat, so each is encoded once and remembered, up to ``MEMO_WORDS`` of
+    them. That needs a byte-level tokenizer without a normalizer. Other
+    tokenizers, and texts that hold one of the added tokens (such as an end
+    mark), encode the text as a whole.
     """
 
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        settings = json.loads(model)
+        split = settings["pre_tokenizer"] or {}
+        self.by_words = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+                         and not settings["normalizer"] and not settings["truncation"] and not settings["padding"])
+        self.added = [token["content"] for token in settings["added_tokens"]]
         self.tokenizer, self.memo = Tokenizer.from_str(model), {}
-        self.tokenizer.encode_special_tokens = True
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
 
     def encode(self, text: str) -> bytes:
+        if not self.by_words or any(token in text for token in self.added):
+            return self.encode_all([text])[0]
         parts = PARTS.findall(text)
-        new = list(set(parts).difference(self.memo))
-        if not new:
+        try:
             return b"".join(map(self.memo.__getitem__, parts))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {part: np.array(x.ids, "<u4").tobytes() for part, x in zip(new, found)}
+        except KeyError:
+            new = list(set(parts).difference(self.memo))
+        fresh = dict(zip(new, self.encode_all(new)))
         if len(self.memo) < MEMO_WORDS:
             self.memo.update(fresh)
             return b"".join(map(self.memo.__getitem__, parts))
