@@ -223,7 +223,6 @@ def test_token_files_give_back_the_ids(docs, none):
 
     model = token_files.read_model()
     tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True
     ids = {}
     for doc_id, text, *_ in made_up():
         ids.setdefault(doc_id, []).append([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0])
@@ -238,6 +237,16 @@ def test_token_files_give_back_the_ids(docs, none):
     assert token_files.read_documents(token_files.write_token_files(none, model)).count() == 0
 
 
+def test_added_tokens_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    model = token_files.read_model()
+    plain, encoder = Tokenizer.from_str(model), token_files.WordEncoder(model)
+    for text in ["an end<|endoftext|>", "<|endoftext|><|endoftext|>", " a <|endoftext| > b", ""]:
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 def test_mix_follows_the_targets(spark, none):
     rows = [(i, " ".join(words(i, 100)), ["a", "b", "c", None][i % 4]) for i in range(400)] + [(400, None, "a"), (401, "", "d")]
     found = mixing.mix_counts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
@@ -263,3 +272,13 @@ def test_fingerprints_agree_as_weighted_sets_overlap(spark):
     pair = spark.createDataFrame([(rows[0], rows[1])], "a string, b string")
     near = pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0]
     assert abs(near - (x & y).total() / (x | y).total()) < 0.2
+
+
+def test_texts_of_one_row_have_the_fingerprints_they_have_alone(spark):
+    texts = [(i, " ".join(words(i, 60) * (1 + i % 3)), " ".join(words(i, 30) + words(i + 1, 30))) for i in range(20)] + [(20, None, "a b b"), (21, "", " ")]
+    both = spark.createDataFrame(texts, "k long, text string, other string")
+    found = {r.k: r for r in fingerprints.fingerprints(both, ["k"], {"text": "one", "other": "two"}).collect()}
+    for i, text, other in texts:
+        assert i in found and (found[i].one == found[i].two) == (sorted((text or "").split()) == sorted(other.split()))
+    again = fingerprints.fingerprints(both.select("k", F.col("other").alias("text"), F.col("text").alias("other")), ["k"], {"text": "two", "other": "one"})
+    assert {r.k: (r.one, r.two) for r in again.collect()} == {k: (r.one, r.two) for k, r in found.items()}
