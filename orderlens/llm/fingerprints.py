@@ -10,8 +10,6 @@ similarity: the sum of the smaller weights over the sum of the larger ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,70 +17,56 @@ SAMPLES = 64
 DIGITS = 8  # hexadecimal digits kept of each sample
 
 
-def word_weights(texts: DataFrame, keys: list[str], versions: Sequence[str] = ("text",)) -> DataFrame:
-    """``keys``, ``term`` (a word's hash) and ``weights``: how often it occurs in each of the
-    columns ``versions``. A text without words has one empty word, so it gets a fingerprint as well.
+def word_weights(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, ``term`` (a word's 64-bit hash) and ``weight`` (its count). A
+    text without words has one empty word, so it gets a fingerprint as well.
 
     Words are counted within their row, as runs of equal hashes in order, so no
     table of all words of many texts is ever held or spilled."""
-    bits = (len(versions) - 1).bit_length()  # the lowest bits of a hash say whose word it is
-
-    def coded(version: int) -> Column:
-        words = F.filter(F.split(F.coalesce(versions[version], F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != "")
-        words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
-        return F.transform(words, lambda word: F.shiftleft(F.xxhash64(word), bits).bitwiseOR(F.lit(version).cast("long")))
-
-    hashed = texts.select(*keys, F.sort_array(F.concat(*[coded(v) for v in range(len(versions))])).alias("_codes"))
-    starts = F.filter(F.sequence(F.lit(0), F.size("_codes") - 1),
-                      lambda i: ~F.shiftright(F.get("_codes", i), bits).eqNullSafe(F.shiftright(F.get("_codes", i - 1), bits)))
-
-    def of(version: int) -> Callable[[Column], Column]:
-        return lambda code: code.bitwiseAND(F.lit((1 << bits) - 1)) == version
-
-    def run(start: Column, k: Column) -> Column:
-        size = F.coalesce(F.get("_starts", k + 1), F.size("_codes")) - start
-        codes = F.slice("_codes", start + 1, size)
-        weights = [F.size(F.filter(codes, of(v))) for v in range(len(versions))] if bits else [size]
-        return F.struct(F.shiftright(F.get("_codes", start), bits).alias("term"), F.array(*weights).alias("weights"))
-
-    return hashed.withColumn("_starts", starts).select(*keys, F.inline(F.transform("_starts", run)))
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
+    hashed = texts.select(*keys, F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("_terms"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("_terms") - 1),
+                      lambda i: ~F.get("_terms", i).eqNullSafe(F.get("_terms", i - 1)))
+    runs = F.transform("_starts", lambda start, k: F.struct(
+        F.get("_terms", start).alias("term"),
+        (F.coalesce(F.get("_starts", k + 1), F.size("_terms")) - start).alias("weight")))
+    return hashed.withColumn("_starts", starts).select(*keys, F.inline(runs))
 
 
 def _uniforms(term: Column, number: int) -> list[Column]:
-    """Three independent numbers within (0, 1), 21 bits each, from one hash."""
+    """Two independent numbers within (0, 1), 32 bits each, from one hash."""
     bits = F.xxhash64(term, F.lit(number))
-    return [(F.shiftrightunsigned(bits, 21 * part).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) * 2.0**-21 for part in range(3)]
+    return [(half + 0.5) * 2.0**-32 for half in (F.shiftrightunsigned(bits, 32), bits.bitwiseAND(F.lit((1 << 32) - 1)))]
+
 
+def sample_value(term: Column, weight: Column, number: int) -> Column:
+    """The word's value under one hash function.
 
-def sample_value(term: Column, log_weight: Column, number: int) -> Column:
-    """The logarithm of the word's value under one hash function."""
-    u1, u2, shift = _uniforms(term, 2 * number)
-    u3, u4, _ = _uniforms(term, 2 * number + 1)
-    step, scale = -F.log(u1 * u2), -F.log(u3 * u4)
-    return F.log(scale) - step * (F.floor(log_weight / step + shift) - shift + 1.0)
+    The sampling draws two gamma numbers, a step and a scale, and a uniform shift, and
+    rounds the logarithm of the weight down to a level of the shifted steps. The shift cuts a
+    gamma-distributed step into two independent exponential numbers, ``-log(u1)`` and
+    ``-log(u2)``, so the value is ``scale * u2 * (u1 * u2) ** level``. Below a weight of
+    ``1 / u2`` the level is 0, and the scale takes the only logarithm.
+    """
+    (u1, u2), (u3, u4) = _uniforms(term, 2 * number), _uniforms(term, 2 * number + 1)
+    first = -F.log(u3 * u4) * u2
+    level = F.floor((F.log(weight) - F.log(u1)) / -F.log(u1 * u2))
+    return F.when(weight * u2 < 1.0, first).otherwise(first * F.pow(u1 * u2, level))
 
 
-def fingerprints(texts: DataFrame, keys: list[str], versions: Mapping[str, str] = {"text": "fingerprint"}) -> DataFrame:
-    """``keys`` and a fingerprint of each row's text, or of several texts in a row.
+def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and the ``fingerprint`` of each row's ``text``.
 
-    ``versions`` maps columns with texts to the names of their fingerprints. A word's
-    random numbers are drawn once for all texts of a row. ``keys`` must tell the rows
-    apart. If ``texts`` is already partitioned by some of the keys, nothing is shuffled.
+    ``keys`` must tell the rows apart. If ``texts`` is already partitioned by some of the keys, nothing is shuffled.
     Equal texts have equal fingerprints; a null text counts as empty.
     """
-    names = list(versions.values())
-    # the logarithm of 0 is null, so a text has no value for a word that it lacks
-    weights = word_weights(texts, keys, list(versions)).select(
-        *keys, "term", *[F.log(F.col("weights")[v]).alias(f"log_weight_{v}") for v in range(len(names))])
+    weights = word_weights(texts, keys)
     least = weights.groupBy(*keys).agg(*[
-        F.min(sample_value(F.col("term"), F.col(f"log_weight_{v}"), k)).alias(f"sample_{v}_{k}")
-        for k in range(SAMPLES) for v in range(len(names))])
-
-    def joined(version: int) -> Column:
-        # A sample's value identifies its word and weight, so its hash stands for both.
-        return F.concat(*[F.lpad(F.right(F.hex(F.xxhash64(f"sample_{version}_{k}")), F.lit(DIGITS)), DIGITS, "0") for k in range(SAMPLES)])
-
-    return least.select(*keys, *[joined(v).alias(name) for v, name in enumerate(names)])
+        F.min(sample_value(F.col("term"), F.col("weight"), k)).alias(f"sample_{k}") for k in range(SAMPLES)])
+    # A sample's value identifies its word and weight, so its hash stands for both.
+    digits = [F.lpad(F.right(F.hex(F.xxhash64(f"sample_{k}")), F.lit(DIGITS)), DIGITS, "0") for k in range(SAMPLES)]
+    return least.select(*keys, F.concat(*digits).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:

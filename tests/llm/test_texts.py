@@ -274,11 +274,15 @@ def test_fingerprints_agree_as_weighted_sets_overlap(spark):
     assert abs(near - (x & y).total() / (x | y).total()) < 0.2
 
 
-def test_texts_of_one_row_have_the_fingerprints_they_have_alone(spark):
-    texts = [(i, " ".join(words(i, 60) * (1 + i % 3)), " ".join(words(i, 30) + words(i + 1, 30))) for i in range(20)] + [(20, None, "a b b"), (21, "", " ")]
-    both = spark.createDataFrame(texts, "k long, text string, other string")
-    found = {r.k: r for r in fingerprints.fingerprints(both, ["k"], {"text": "one", "other": "two"}).collect()}
-    for i, text, other in texts:
-        assert i in found and (found[i].one == found[i].two) == (sorted((text or "").split()) == sorted(other.split()))
-    again = fingerprints.fingerprints(both.select("k", F.col("other").alias("text"), F.col("text").alias("other")), ["k"], {"text": "two", "other": "one"})
-    assert {r.k: (r.one, r.two) for r in again.collect()} == {k: (r.one, r.two) for k, r in found.items()}
+def test_fingerprints_follow_weights(spark):
+    # few words with very different weights: agreement is the overlap of the weights, on average
+    near, exact = [], []
+    texts = [(i, " ".join(f"w{i // 2}x{k}" for k in range(6) for _ in range(1 + (k * (3 + 8 * (i % 2))) % 13))) for i in range(200)]
+    rows = fingerprints.fingerprints(spark.createDataFrame(texts, "k long, text string"), ["k"])
+    one, two = rows.where("k % 2 = 0"), rows.where("k % 2 = 1").select((F.col("k") - 1).alias("k"), F.col("fingerprint").alias("other"))
+    found = {r.k: r.near for r in one.join(two, "k").select("k", fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("near")).collect()}
+    for i in range(0, 200, 2):
+        x, y = (collections.Counter(texts[j][1].split()) for j in (i, i + 1))
+        near.append(found[i])
+        exact.append((x & y).total() / (x | y).total())
+    assert abs(sum(near) / len(near) - sum(exact) / len(exact)) < 0.03
