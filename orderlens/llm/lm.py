@@ -9,10 +9,16 @@ it learns to tell true successors from ones drawn by frequency. One matrix
 product then gives all normalised probabilities. Within a class, words share
 its probability by their counts.
 
+What a word says about its successor is its own, too: every word that occurs
+``own_from`` times or more has a vector of its own as context, however many such
+words there are. It is fitted, by the same estimation, to what follows the word
+in all training texts, starting from the vector of its class.
+
 Word counts and successor counts come from all training texts. Words are
 counted per group of documents and added up in buckets of words, so frequent
-ones cost one row per group. The model is fitted to the table of successor
-counts, whose size depends on the vocabulary alone.
+ones cost one row per group. The vectors of classes are fitted to the table of
+their successor counts, whose size depends on the number of classes alone; those of
+single words in the tasks that hold the words' successors.
 """
 
 from __future__ import annotations
@@ -31,6 +37,8 @@ from orderlens.sources.store import scratch_table
 
 GROUP_BYTES = 16 << 20
 ROWS = 64  # rows of the table of successors that travel together
+FIT_WORDS = 1024  # words whose vectors are fitted together
+SCORE_TOKENS = 1 << 16  # tokens whose vectors are multiplied together
 
 
 @dataclass(frozen=True)
@@ -42,6 +50,10 @@ class ModelPlan:
     noise: int = 8  # drawn successors for each true one
     rate: float = 0.02
     seed: int = 7
+    own_from: int = 30  # occurrences from which a word has a vector of its own as context
+    own_steps: int = 40
+    own_rate: float = 0.1
+    own_tie: float = 5.0  # occurrences that the vector of its class counts for
 
     @property
     def classes(self) -> int:
@@ -74,9 +86,44 @@ def with_ends(values: np.ndarray, before: np.ndarray, end: float) -> np.ndarray:
     return np.insert(values, before[1:], end)
 
 
+@dataclass(frozen=True)
+class Vectors:
+    """A fitted model: what each class expects to come next, and the vector, bias and noise share of each class."""
+
+    expected: np.ndarray
+    classes: np.ndarray
+    bias: np.ndarray
+    share: np.ndarray
+
+
+class Adam:
+    """Steps along slopes whose size follows their recent mean and spread."""
+
+    def __init__(self, weights: list[np.ndarray], rate: float, steps: int):
+        self.weights, self.rate, self.steps, self.step = weights, rate, steps, 0
+        self.mean, self.spread = ([np.zeros_like(w) for w in weights] for _ in range(2))
+
+    def follow(self, slopes: list[np.ndarray]) -> None:
+        rate, self.step = self.rate * (1 - self.step / self.steps), self.step + 1
+        for weight, mean, spread, slope in zip(self.weights, self.mean, self.spread, slopes):
+            mean += 0.1 * (slope - mean)
+            spread += 0.001 * (slope * slope - spread)
+            weight += rate * (mean / (1 - 0.9**self.step)) / (np.sqrt(spread / (1 - 0.999**self.step)) + 1e-12)
+
+
+def log_probabilities(scores: np.ndarray) -> np.ndarray:
+    scores = scores - scores.max(1, keepdims=True)
+    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+
+
 def fit(successors: np.ndarray, plan: ModelPlan) -> np.ndarray:
-    """Normalised log-probabilities [before, after] of a log-bilinear model for a
-    table of counts, by noise-contrastive estimation with Adam.
+    """Normalised log-probabilities [before, after] of a log-bilinear model for a table of counts."""
+    model = fit_classes(successors, plan)
+    return log_probabilities(model.expected @ model.classes.T + model.bias)
+
+
+def fit_classes(successors: np.ndarray, plan: ModelPlan) -> Vectors:
+    """The vectors of all classes for a table of counts, by noise-contrastive estimation with Adam.
 
     Every step weighs all counted successors against ``noise`` times as many ones
     drawn by frequency. Both are taken as expectations, so nothing is sampled.
@@ -87,25 +134,35 @@ def fit(successors: np.ndarray, plan: ModelPlan) -> np.ndarray:
     true = (successors / max(successors.sum(), 1)).astype(np.float32)
     drawn = true.sum(1, keepdims=True) * share * plan.noise
     log_noise = np.log(share * plan.noise)
-    weights = {"vectors": rng.normal(0, 0.3, (n, d)), "turn": np.eye(d) + rng.normal(0, 0.1, (d, d)), "bias": np.log(share)}
-    weights = {name: weight.astype(np.float32) for name, weight in weights.items()}
-    mean, spread = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
-    vectors, turn, bias = weights.values()
-    for step in range(plan.steps):
+    vectors, turn, bias = weights = [w.astype(np.float32) for w in (
+        rng.normal(0, 0.3, (n, d)), np.eye(d) + rng.normal(0, 0.1, (d, d)), np.log(share))]
+    adam = Adam(weights, plan.rate, plan.steps)
+    for _ in range(plan.steps):
         expected = vectors @ turn
         is_true = 1 / (1 + np.exp(np.clip(log_noise - bias - expected @ vectors.T, -30, 30)))
         pull = true - (true + drawn) * is_true
         back = pull @ vectors
-        slopes = {"vectors": pull.T @ expected + back @ turn.T, "turn": vectors.T @ back, "bias": pull.sum(0)}
-        rate = plan.rate * (1 - step / plan.steps)
-        for name, slope in slopes.items():
-            mean[name] += 0.1 * (slope - mean[name])
-            spread[name] += 0.001 * (slope * slope - spread[name])
-            weights[name] += rate * (mean[name] / (1 - 0.9 ** (step + 1))) / (
-                np.sqrt(spread[name] / (1 - 0.999 ** (step + 1))) + 1e-12)
-    scores = vectors @ turn @ vectors.T + bias
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        adam.follow([pull.T @ expected + back @ turn.T, vectors.T @ back, pull.sum(0)])
+    return Vectors(vectors @ turn, vectors, bias, share)
+
+
+def fit_contexts(successors: np.ndarray, classes: np.ndarray, model: Vectors, plan: ModelPlan) -> np.ndarray:
+    """Per word what it expects to come next, and last the logarithm of its normaliser.
+
+    ``successors`` counts the classes after each word, ``classes`` has the words' own.
+    The model's class vectors stay as they are."""
+    total = np.maximum(successors.sum(1, keepdims=True), 1).astype(np.float32)
+    true = successors.astype(np.float32) / total
+    drawn, log_noise = model.share * plan.noise, np.log(model.share * plan.noise)
+    start = model.expected[classes]
+    expected = start.copy()
+    adam = Adam([expected], plan.own_rate, plan.own_steps)
+    for _ in range(plan.own_steps):
+        is_true = 1 / (1 + np.exp(np.clip(log_noise - model.bias - expected @ model.classes.T, -30, 30)))
+        adam.follow([(true - (true + drawn) * is_true) @ model.classes - plan.own_tie / total * (expected - start)])
+    scores = expected @ model.classes.T + model.bias
+    top = scores.max(1, keepdims=True)
+    return np.hstack([expected, top + np.log(np.exp(scores - top).sum(1, keepdims=True))]).astype(np.float32)
 
 
 def count_words(docs: DataFrame, plan: ModelPlan, n_buckets: int) -> DataFrame:
@@ -192,6 +249,82 @@ def count_successors(docs: DataFrame, frequent: np.ndarray, plan: ModelPlan) ->
     return table
 
 
+def word_totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a group's words, in order, and their counts in all training texts."""
+    known, totals = (np.frombuffer(b"".join(x for x in rows.column(name).to_pylist() if x), kind)
+                     for name, kind in (("hashes", np.uint64), ("totals", np.int64)))
+    by = np.argsort(known)
+    return known[by], totals[by]
+
+
+def find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of those values that occur in the sorted array ``among``, and where they stand there."""
+    if not len(among):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    here = np.flatnonzero(among[at] == values)
+    return here, at[here]
+
+
+def word_contexts(docs: DataFrame, words: DataFrame, frequent: np.ndarray, model: Vectors, plan: ModelPlan, n_buckets: int) -> DataFrame:
+    """Per ``group`` the hashes (``own``) and ``contexts`` of its words that have a vector of their own.
+
+    Words that are a class of their own have its vector already. What follows the others
+    is counted per group, and the counts of one word meet in its bucket."""
+    n = plan.classes
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    kinds = {"hashes": np.uint64, "classes": np.uint16, "sizes": np.uint32, "after": np.uint16, "counts": np.uint32}
+
+    def count(left: pa.Table, right: pa.Table) -> pa.Table:
+        known, totals = word_totals(right)
+        own = np.setdiff1d(known[totals >= plan.own_from], frequent, assume_unique=True)
+        classes, pairs, row = np.zeros(len(own), np.uint16), [np.zeros(0, np.int64)], 0
+        learned = ~left.column("held_out").to_numpy()
+        for part in slices(left.select(["text"]).combine_chunks().to_batches()[0], "text") if len(left) else ():
+            hashes, endings, before = lower_words(*text_bytes(part.column(0)), plan)
+            after = with_ends(classes_of(hashes, endings, frequent), before, 0)
+            text = np.repeat(np.arange(len(part)), np.diff(before))
+            here, at = find(hashes, own)
+            classes[at] = endings[here]
+            train = learned[row + text[here]]
+            pairs.append(at[train] * n + after[(here + text[here] + 1)[train]])
+            row += len(part)
+        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        bucket = (own >> np.uint64(20)) % np.uint64(n_buckets)
+        word_of, rows = pairs // n, []
+        for k in np.unique(bucket):
+            members = bucket == k
+            mine = members[word_of]
+            values = {"hashes": own[members], "classes": classes[members], "sizes": np.bincount(word_of[mine], minlength=len(own))[members],
+                      "after": pairs[mine] % n, "counts": counts[mine]}
+            rows.append({"bucket": int(k), "group": left.column("group")[0].as_py()} | {
+                name: values[name].astype(kind).tobytes() for name, kind in kinds.items()})
+        return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("group", pa.int64()), *[(name, pa.binary()) for name in kinds]]))
+
+    def fit_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in grouped(batches, "bucket"):
+            columns = {name: rows.column(2 + k).to_pylist() for k, name in enumerate(kinds)}
+            hashes, classes, sizes, after, counts = (np.frombuffer(b"".join(columns[name]), kind) for name, kind in kinds.items())
+            found, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+            word_of = np.repeat(number, sizes)
+            by = np.argsort(word_of, kind="stable")
+            word_of, after, counts = word_of[by], after[by].astype(np.int64), counts[by]
+            contexts = np.zeros((len(found), plan.dimensions + 1), np.float32)
+            for k in range(0, len(found), FIT_WORDS):
+                size = min(FIT_WORDS, len(found) - k)
+                a, b = np.searchsorted(word_of, [k, k + size])
+                table = np.bincount((word_of[a:b] - k) * n + after[a:b], counts[a:b], size * n).reshape(size, n)
+                contexts[k:k + size] = fit_contexts(table, classes[first[k:k + size]], shared.value, plan)
+            ends = np.cumsum([len(x) // 8 for x in columns["hashes"]])
+            for group, own, a, b in zip(rows.column(1).to_pylist(), columns["hashes"], [0, *ends], ends):
+                yield pa.RecordBatch.from_pylist([{"group": group, "own": own, "contexts": contexts[number[a:b]].tobytes()}],
+                                                 pa.schema([("group", pa.int64()), ("own", pa.binary()), ("contexts", pa.binary())]))
+
+    counted = docs.groupBy("group").cogroup(words.groupBy("group")).applyInArrow(
+        count, "bucket long, group long, " + ", ".join(f"{name} binary" for name in kinds))
+    return counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(fit_words, "group long, own binary, contexts binary")
+
+
 def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
     """Scores of all ``docs`` (``doc_id``, ``text``, ``held_out``), learned from those not held out.
 
@@ -212,15 +345,17 @@ def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
     for _, ending, total in top:
         members[:, ending] -= total, 1
     frequent = np.sort(np.array([row.word for row in top], np.int64).view(np.uint64))
-    log_classes = fit(count_successors(docs.where("not held_out"), frequent, plan), plan) / np.log(10)
-    shared = docs.sparkSession.sparkContext.broadcast(log_classes)
+    model = fit_classes(count_successors(docs.where("not held_out"), frequent, plan), plan)
+    shared = docs.sparkSession.sparkContext.broadcast((model, log_probabilities(model.expected @ model.classes.T + model.bias)))
+    totals = words.where("group is not null").select("group", "hashes", "totals")
+    facts = totals.unionByName(word_contexts(docs, totals, frequent, model, plan, n_groups), allowMissingColumns=True)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        known, totals = (np.frombuffer(b"".join(right.column(name).to_pylist()), kind)
-                         for name, kind in (("hashes", np.uint64), ("totals", np.int64)))
-        by = np.argsort(known)
-        known, totals = known[by], totals[by]
-        log_next = shared.value
+        known, totals = word_totals(right)
+        own, contexts = (np.frombuffer(b"".join(x for x in right.column(name).to_pylist() if x), kind)
+                         for name, kind in (("own", np.uint64), ("contexts", np.float32)))
+        by, contexts = np.argsort(own), contexts.reshape(len(own), plan.dimensions + 1)
+        own, (model, log_next) = own[by], shared.value
         sums = []
         for part in slices(left.select(["text"]).combine_chunks().to_batches()[0], "text") if len(left) else ():
             hashes, endings, before = lower_words(*text_bytes(part.column(0)), plan)
@@ -228,7 +363,13 @@ def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
             after = classes_of(hashes, endings, frequent)
             within = np.where(after > plan.frequent, np.log10((counts + 1) / (members[0] + members[1] + 1)[after]), 0.0)
             after, counts = with_ends(after, before, 0), with_ends(counts, before, n_ends)
-            score = log_next[np.concatenate([[0], after[:-1]]), after] + with_ends(within, before, 0.0)
+            score = log_next[np.concatenate([[0], after[:-1]]), after]
+            here, at = find(hashes, own)
+            following = here + np.repeat(np.arange(len(part)), np.diff(before))[here] + 1
+            for k in range(0, len(here), SCORE_TOKENS):
+                context, token = contexts[by[at[k:k + SCORE_TOKENS]]], following[k:k + SCORE_TOKENS]
+                score[token] = np.einsum("ij,ij->i", context[:, :-1], model.classes[after[token]]) + model.bias[after[token]] - context[:, -1]
+            score = score / np.log(10) + with_ends(within, before, 0.0)
             starts = before[:-1] + np.arange(len(part))
             sums.append([np.diff(before) + 1, np.add.reduceat((counts > 0).astype(np.int64), starts),
                          np.add.reduceat(np.log10((counts + 1) / (n_tokens + n_words + 1)), starts), np.add.reduceat(score, starts)])
@@ -236,7 +377,7 @@ def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
         return pa.Table.from_arrays([left.column("doc_id"), left.column("held_out"), *map(pa.array, columns)],
                                     ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    scored = docs.groupBy("group").cogroup(words.where("group is not null").select("group", "hashes", "totals").groupBy("group")).applyInArrow(
+    scored = docs.groupBy("group").cogroup(facts.groupBy("group")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

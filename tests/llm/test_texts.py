@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -169,6 +170,21 @@ def test_model_probabilities_sum_to_one():
     assert (found.argmax(1) == (np.arange(10) + 1) % 10).mean() > 0.8
 
 
+def test_words_are_contexts_of_their_own(spark):
+    # made-up texts: "...xing" and "...ying" end alike, but different words follow them
+    rng = random.Random(3)
+    pairs = [(f"k{i}xing", ["left", "right"][i % 2]) for i in range(40)]
+    texts = [" ".join(word for _ in range(30) for word in rng.choice(pairs)) for _ in range(140)]
+    rows = spark.createDataFrame([(i, text, i % 7 == 2) for i, text in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    plan = lm.ModelPlan(frequent=2, endings=20, dimensions=8, steps=300, own_steps=100, own_rate=0.3, own_tie=1)
+
+    def held_out(plan):
+        return sum(r.score for r in lm.score_texts(rows, plan).where("held_out").collect())
+
+    n_pairs = 20 * 30
+    assert held_out(plan) - held_out(replace(plan, own_from=1 << 40)) > 0.7 * n_pairs * math.log10(2)
+
+
 def test_quality_keeps_prose_only(docs, none):
     found = {r.hash: r for r in docs.select("hash", quality.quality(F.col("text")).alias("q")).select("hash", "q.*").collect()}
     assert found[4].n_words == found[5].n_words == 0 and found[4].base_failed and not found[4].kept
