@@ -59,6 +59,10 @@ class ModelPlan:
     def classes(self) -> int:
         return 1 + self.frequent + self.endings
 
+    @property
+    def context(self) -> np.dtype:
+        return np.dtype([("expected", "<f2", (self.dimensions,)), ("normaliser", "<f4")])
+
 
 def lower_words(data: np.ndarray, offsets: np.ndarray, plan: ModelPlan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and ending class of every word, A-Z in lower case, and the number of
@@ -147,7 +151,7 @@ def fit_classes(successors: np.ndarray, plan: ModelPlan) -> Vectors:
 
 
 def fit_contexts(successors: np.ndarray, classes: np.ndarray, model: Vectors, plan: ModelPlan) -> np.ndarray:
-    """Per word what it expects to come next, and last the logarithm of its normaliser.
+    """Per word the vector it expects to come next, in half precision, and the logarithm of its normaliser.
 
     ``successors`` counts the classes after each word, ``classes`` has the words' own.
     The model's class vectors stay as they are."""
@@ -160,9 +164,12 @@ def fit_contexts(successors: np.ndarray, classes: np.ndarray, model: Vectors, pl
     for _ in range(plan.own_steps):
         is_true = 1 / (1 + np.exp(np.clip(log_noise - model.bias - expected @ model.classes.T, -30, 30)))
         adam.follow([(true - (true + drawn) * is_true) @ model.classes - plan.own_tie / total * (expected - start)])
-    scores = expected @ model.classes.T + model.bias
-    top = scores.max(1, keepdims=True)
-    return np.hstack([expected, top + np.log(np.exp(scores - top).sum(1, keepdims=True))]).astype(np.float32)
+    found = np.zeros(len(expected), plan.context)
+    found["expected"] = expected
+    scores = found["expected"].astype(np.float32) @ model.classes.T + model.bias
+    top = scores.max(1)
+    found["normaliser"] = top + np.log(np.exp(scores - top[:, None]).sum(1))
+    return found
 
 
 def count_words(docs: DataFrame, plan: ModelPlan, n_buckets: int) -> DataFrame:
@@ -309,7 +316,7 @@ def word_contexts(docs: DataFrame, words: DataFrame, frequent: np.ndarray, model
             word_of = np.repeat(number, sizes)
             by = np.argsort(word_of, kind="stable")
             word_of, after, counts = word_of[by], after[by].astype(np.int64), counts[by]
-            contexts = np.zeros((len(found), plan.dimensions + 1), np.float32)
+            contexts = np.zeros(len(found), plan.context)
             for k in range(0, len(found), FIT_WORDS):
                 size = min(FIT_WORDS, len(found) - k)
                 a, b = np.searchsorted(word_of, [k, k + size])
@@ -353,8 +360,8 @@ def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         known, totals = word_totals(right)
         own, contexts = (np.frombuffer(b"".join(x for x in right.column(name).to_pylist() if x), kind)
-                         for name, kind in (("own", np.uint64), ("contexts", np.float32)))
-        by, contexts = np.argsort(own), contexts.reshape(len(own), plan.dimensions + 1)
+                         for name, kind in (("own", np.uint64), ("contexts", plan.context)))
+        by = np.argsort(own)
         own, (model, log_next) = own[by], shared.value
         sums = []
         for part in slices(left.select(["text"]).combine_chunks().to_batches()[0], "text") if len(left) else ():
@@ -368,7 +375,8 @@ def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
             following = here + np.repeat(np.arange(len(part)), np.diff(before))[here] + 1
             for k in range(0, len(here), SCORE_TOKENS):
                 context, token = contexts[by[at[k:k + SCORE_TOKENS]]], following[k:k + SCORE_TOKENS]
-                score[token] = np.einsum("ij,ij->i", context[:, :-1], model.classes[after[token]]) + model.bias[after[token]] - context[:, -1]
+                score[token] = (np.einsum("ij,ij->i", context["expected"].astype(np.float32), model.classes[after[token]])
+                                + model.bias[after[token]] - context["normaliser"])
             score = score / np.log(10) + with_ends(within, before, 0.0)
             starts = before[:-1] + np.arange(len(part))
             sums.append([np.diff(before) + 1, np.add.reduceat((counts > 0).astype(np.int64), starts),
