@@ -250,7 +250,9 @@ class Encoder:
         ids: list[int] = []
         while n:
             start, piece = back[n]
-            ids += [piece] if piece >= 0 else [self.tables["bytes"][b] for b in reversed(data[start:n])]
+            # a blank without a piece is written as a blank: the marker's bytes stand for a marker in the text
+            ids += [piece] if piece >= 0 else [
+                self.tables["bytes"][b] for b in reversed(data[start:n].replace(MARKER.encode(), b" "))]
             n = start
         return ids[::-1]
 
