@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import calendar
 from orderlens.functions.money import cents_to_usd, money
+from orderlens.sources.store import scratch_table
 
 CUTOFF = date(2025, 1, 1)
 HORIZON_DAYS = 180
@@ -178,6 +179,8 @@ def customer_kmeans_segments(metrics: DataFrame, k: int = 4, seed: int = 7,
         F.col("recency_days").cast("double").alias("_r"), F.col("frequency_orders").cast("double").alias("_f"),
         # signed log: spend is heavy-tailed and can be negative after refunds
         (F.signum("monetary_total") * F.log1p(F.abs(F.col("monetary_total").cast("double")))).alias("_m"))
+    # Stored first: KMeans runs the plan of its input twice within one task, where an aggregated sort-merge join fails.
+    feats = scratch_table(feats, "cluster-inputs")
     steps = 50
     while True:
         model = Pipeline(stages=[

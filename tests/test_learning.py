@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from orderlens.jobs import learning
+from orderlens.plans import learning as plans
 
 
 def test_churn_auc_on_held_out_customers(spark, sf_dir):
@@ -38,3 +39,17 @@ def test_kmeans_assigns_every_rfm_customer(spark, sf_dir):
     from orderlens.jobs import reports
     assert out.count() == reports.rfm_metrics(spark, sf_dir).count()
     assert out.select("cluster").distinct().count() == 4
+
+
+def test_kmeans_takes_metrics_aggregated_after_a_sort_merge_join(spark):
+    def part(name, values):
+        return spark.range(20_000).select(F.col("id").alias("customer_id"), values.alias(name))
+
+    spend = part("monetary_total", (F.col("id") % 97).cast("decimal(18,2)"))
+    joined = part("recency_days", F.col("id") % 300).join(spend.hint("merge"), "customer_id")
+    metrics = joined.groupBy("customer_id").agg(
+        F.lit("Ann").alias("customer_name"), F.max("recency_days").alias("recency_days"), F.count("*").alias("frequency_orders"),
+        F.sum("monetary_total").alias("monetary_total"))
+    out = plans.customer_kmeans_segments(metrics)
+    assert out.count() == 20_000
+    assert out.select("cluster").distinct().count() == 4
