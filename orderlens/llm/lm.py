@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from orderlens.llm.arrays import RollingHash, grouped, slices, text_bytes, word_spans
 from orderlens.sources.raw import table_path
@@ -173,8 +174,8 @@ def fit_contexts(successors: np.ndarray, classes: np.ndarray, model: Vectors, pl
 
 
 def count_words(docs: DataFrame, plan: ModelPlan, n_buckets: int) -> DataFrame:
-    """Training counts, stored: per ``group`` its words' ``hashes`` and ``totals`` over
-    all groups; and rows of ``word``, ``ending``, ``total`` for frequent words, and of
+    """Training counts, stored: per ``group`` its words' ``hashes`` and ``totals`` over all
+    groups, those with ``own_from`` occurrences or more in ``common`` rows of their own; and rows of ``word``, ``ending``, ``total`` for frequent words, and of
     ``ending``, ``total``, ``words`` for whole classes of endings."""
 
     def count(table: pa.Table) -> pa.Table:
@@ -197,8 +198,8 @@ def count_words(docs: DataFrame, plan: ModelPlan, n_buckets: int) -> DataFrame:
         return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("group", pa.int64()), ("hashes", pa.binary()),
                                                      ("endings", pa.binary()), ("counts", pa.binary())]))
 
-    names = ["group", "hashes", "totals", "word", "ending", "total", "words"]
-    types = [pa.int64(), pa.binary(), pa.binary(), *[pa.int64()] * 4]
+    names = ["group", "common", "hashes", "totals", "word", "ending", "total", "words"]
+    types = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), *[pa.int64()] * 4]
 
     def batch(**columns) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
@@ -212,7 +213,11 @@ def count_words(docs: DataFrame, plan: ModelPlan, n_buckets: int) -> DataFrame:
             words, first, number = np.unique(hashes, return_index=True, return_inverse=True)
             totals = np.bincount(number, counts, len(words)).astype(np.int64)
             ends = np.cumsum([len(x) // 8 for x in rows.column(2).to_pylist()])[:-1]
-            yield batch(group=rows.column(1), hashes=rows.column(2), totals=[t.tobytes() for t in np.split(totals[number], ends)])
+            each = [*zip(np.split(hashes, ends), np.split(totals[number], ends))]
+            for common in (True, False):
+                some = [(h[which], t[which]) for h, t in each for which in [(t >= plan.own_from) == common]]
+                yield batch(group=rows.column(1), common=[common] * len(some), hashes=[h.tobytes() for h, _ in some],
+                            totals=[t.tobytes() for _, t in some])
             ending, known = endings[first].astype(np.int64), totals > 0
             top = np.lexsort((words, -totals))[:plan.frequent]
             top = top[totals[top] > 0]
@@ -223,7 +228,7 @@ def count_words(docs: DataFrame, plan: ModelPlan, n_buckets: int) -> DataFrame:
 
     counted = docs.groupBy("group").applyInArrow(count, "bucket long, group long, hashes binary, endings binary, counts binary")
     return scratch_table(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        add_up, "group long, hashes binary, totals binary, word long, ending long, total long, words long"), "word-counts")
+        add_up, "group long, common boolean, hashes binary, totals binary, word long, ending long, total long, words long"), "word-counts")
 
 
 def count_successors(docs: DataFrame, frequent: np.ndarray, plan: ModelPlan) -> np.ndarray:
@@ -256,6 +261,23 @@ def count_successors(docs: DataFrame, frequent: np.ndarray, plan: ModelPlan) ->
     return table
 
 
+def own_words(common: np.ndarray, frequent: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Those of a group's ``common`` words that have a vector of their own as context, by bucket and hash.
+    Words that are a class of their own have its vector already."""
+    own = np.setdiff1d(common, frequent)
+    return own[np.argsort((own >> np.uint64(20)) % np.uint64(n_buckets), kind="stable")]
+
+
+def pack_contexts(contexts: np.ndarray) -> bytes:
+    """``contexts`` compressed, with the bytes that hold signs and exponents side by side."""
+    return ZstdCompressor(level=1).compress(contexts.view(np.uint8).reshape(len(contexts), -1, 2).transpose(2, 1, 0).tobytes())
+
+
+def unpack_contexts(packed: bytes, kind: np.dtype) -> np.ndarray:
+    data = np.frombuffer(ZstdDecompressor().decompress(packed), np.uint8).reshape(2, kind.itemsize // 2, -1)
+    return np.ascontiguousarray(data.transpose(2, 1, 0)).reshape(-1).view(kind)
+
+
 def word_totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a group's words, in order, and their counts in all training texts."""
     known, totals = (np.frombuffer(b"".join(x for x in rows.column(name).to_pylist() if x), kind)
@@ -274,17 +296,16 @@ def find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def word_contexts(docs: DataFrame, words: DataFrame, frequent: np.ndarray, model: Vectors, plan: ModelPlan, n_buckets: int) -> DataFrame:
-    """Per ``group`` the hashes (``own``) and ``contexts`` of its words that have a vector of their own.
+    """Per ``group`` and ``bucket`` the ``contexts`` of its :func:`own_words`, in their order.
 
-    Words that are a class of their own have its vector already. What follows the others
-    is counted per group, and the counts of one word meet in its bucket."""
+    ``words`` has the ``hashes`` of each group's common words. What follows them is counted
+    per group, and the counts of one word meet in its bucket."""
     n = plan.classes
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kinds = {"hashes": np.uint64, "classes": np.uint16, "sizes": np.uint32, "after": np.uint16, "counts": np.uint32}
 
     def count(left: pa.Table, right: pa.Table) -> pa.Table:
-        known, totals = word_totals(right)
-        own = np.setdiff1d(known[totals >= plan.own_from], frequent, assume_unique=True)
+        own = np.sort(own_words(np.frombuffer(b"".join(right.column("hashes").to_pylist()), np.uint64), frequent, n_buckets))
         classes, pairs, row = np.zeros(len(own), np.uint16), [np.zeros(0, np.int64)], 0
         learned = ~left.column("held_out").to_numpy()
         for part in slices(left.select(["text"]).combine_chunks().to_batches()[0], "text") if len(left) else ():
@@ -323,13 +344,13 @@ def word_contexts(docs: DataFrame, words: DataFrame, frequent: np.ndarray, model
                 table = np.bincount((word_of[a:b] - k) * n + after[a:b], counts[a:b], size * n).reshape(size, n)
                 contexts[k:k + size] = fit_contexts(table, classes[first[k:k + size]], shared.value, plan)
             ends = np.cumsum([len(x) // 8 for x in columns["hashes"]])
-            for group, own, a, b in zip(rows.column(1).to_pylist(), columns["hashes"], [0, *ends], ends):
-                yield pa.RecordBatch.from_pylist([{"group": group, "own": own, "contexts": contexts[number[a:b]].tobytes()}],
-                                                 pa.schema([("group", pa.int64()), ("own", pa.binary()), ("contexts", pa.binary())]))
+            for bucket, group, a, b in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), [0, *ends], ends):
+                yield pa.RecordBatch.from_pylist([{"group": group, "bucket": bucket, "contexts": pack_contexts(contexts[number[a:b]])}],
+                                                 pa.schema([("group", pa.int64()), ("bucket", pa.int64()), ("contexts", pa.binary())]))
 
     counted = docs.groupBy("group").cogroup(words.groupBy("group")).applyInArrow(
         count, "bucket long, group long, " + ", ".join(f"{name} binary" for name in kinds))
-    return counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(fit_words, "group long, own binary, contexts binary")
+    return counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(fit_words, "group long, bucket long, contexts binary")
 
 
 def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
@@ -355,12 +376,14 @@ def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
     model = fit_classes(count_successors(docs.where("not held_out"), frequent, plan), plan)
     shared = docs.sparkSession.sparkContext.broadcast((model, log_probabilities(model.expected @ model.classes.T + model.bias)))
     totals = words.where("group is not null").select("group", "hashes", "totals")
-    facts = totals.unionByName(word_contexts(docs, totals, frequent, model, plan, n_groups), allowMissingColumns=True)
+    contexts = word_contexts(docs, words.where("common").select("group", "hashes"), frequent, model, plan, n_groups)
+    facts = totals.unionByName(contexts, allowMissingColumns=True)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         known, totals = word_totals(right)
-        own, contexts = (np.frombuffer(b"".join(x for x in right.column(name).to_pylist() if x), kind)
-                         for name, kind in (("own", np.uint64), ("contexts", plan.context)))
+        own = own_words(known[totals >= plan.own_from], frequent, n_groups)
+        packed = sorted((k, x) for k, x in zip(right.column("bucket").to_pylist(), right.column("contexts").to_pylist()) if x)
+        contexts = np.concatenate([np.zeros(0, plan.context), *[unpack_contexts(x, plan.context) for _, x in packed]])
         by = np.argsort(own)
         own, (model, log_next) = own[by], shared.value
         sums = []

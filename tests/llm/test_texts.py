@@ -185,6 +185,32 @@ def test_words_are_contexts_of_their_own(spark):
     assert held_out(plan) - held_out(replace(plan, own_from=1 << 40)) > 0.7 * n_pairs * math.log10(2)
 
 
+def test_scores_do_not_depend_on_groups_of_documents(spark, monkeypatch):
+    often = " ".join(" ".join([word] * n) for word, n in [("the", 9), ("of", 8), ("to", 7), ("in", 6), ("is", 5)])
+    texts = [" ".join([often, *words(i % 5, 40)]) for i in range(60)]  # made up
+    rows = spark.createDataFrame([(i, text, i % 7 == 2) for i, text in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    plan = lm.ModelPlan(frequent=5, endings=10, dimensions=4, steps=50, own_from=10)
+
+    def scores():
+        return [r.score for r in lm.score_texts(rows, plan).orderBy("doc_id").collect()]
+
+    together = scores()
+    monkeypatch.setattr(lm, "GROUP_BYTES", 2000)
+    assert scores() == pytest.approx(together, rel=1e-3)
+
+
+def test_contexts_come_back_from_fewer_bytes():
+    import numpy as np
+
+    kind = lm.ModelPlan().context
+    contexts = np.zeros(5000, kind)
+    contexts["expected"] = np.random.default_rng(1).normal(0, 1, contexts["expected"].shape)
+    contexts["normaliser"] = np.arange(5000)
+    packed = lm.pack_contexts(contexts)
+    assert len(packed) < 0.9 * contexts.nbytes
+    assert (lm.unpack_contexts(packed, kind) == contexts).all()
+
+
 def test_quality_keeps_prose_only(docs, none):
     found = {r.hash: r for r in docs.select("hash", quality.quality(F.col("text")).alias("q")).select("hash", "q.*").collect()}
     assert found[4].n_words == found[5].n_words == 0 and found[4].base_failed and not found[4].kept
