@@ -92,10 +92,7 @@ def _analytics_steps(store: TableStore, s: Settings) -> list[Step]:
     ]
 
 
-def _publish_staging(spark: SparkSession, data_dir: str) -> None:
-    core.stage_customers(spark, data_dir)
-    core.stage_orders(spark, data_dir)
-    core.stage_payments(spark, data_dir)
+STAGING = [core.stage_customers, core.stage_orders, core.stage_payments]  # each publishes its view
 
 
 def daily_analytics_refresh(spark: SparkSession, data_dir: str, run_name: str | None = None,
@@ -103,7 +100,8 @@ def daily_analytics_refresh(spark: SparkSession, data_dir: str, run_name: str |
     """Staging views, dimension, fact, the analytics reports, then their tests."""
     store = dataset_store(spark, data_dir, "warehouse")
     raw = raw_tables(spark, data_dir)
-    _publish_staging(spark, data_dir)
+    for stage in STAGING:
+        stage(spark, data_dir)
     steps = _model_steps(store, raw, s) + _analytics_steps(store, s) + _test_steps(store, raw)
     return run_steps(store, run_name or f"daily-{s.as_of.isoformat()}", steps)
 
@@ -124,7 +122,8 @@ def weekly_full_refresh(spark: SparkSession, data_dir: str, run_name: str | None
                          (lambda df=df: df.where(F.col("_reason").isNull()).drop("_reason"))))
         land.append(Step(f"quarantine_{name}", f"quarantine/{name}",
                          (lambda df=df: df.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"))))
-    _publish_staging(spark, data_dir)
+    for stage in STAGING:
+        stage(spark, data_dir)
 
     def business_summary():
         return summary.business_summary(store.read("fact_orders"), store.read("dim_customers"), s)
