@@ -24,8 +24,9 @@ from orderlens.sources.raw import table_path
 
 MARKER = "▁"
 MEMO_PARTS = 250_000
-CHUNK_CHARS = 2_000_000  # characters whose new parts are searched together
+CHUNK_CHARS = 500_000  # characters whose new parts are searched together
 SHORT_BYTES = 64  # longer parts are searched one by one
+SEARCH_WORDS = 8192  # shorter ones are searched so many at a time, which bounds the tables of paths
 CODED = "_orderlens_pieces"  # holds the coded text until its fields become columns
 
 
@@ -140,7 +141,10 @@ class Encoder:
         """The ids of each part. Short ones are searched together."""
         marked = [part.replace(" ", MARKER).encode() for part in parts]
         short = [k for k, (part, data) in enumerate(zip(parts, marked)) if len(data) <= SHORT_BYTES and MARKER not in part]
-        found = dict(zip([parts[k] for k in short], self.best_paths([marked[k] for k in short])))
+        found: dict[str, bytes | None] = {}
+        for start in range(0, len(short), SEARCH_WORDS):
+            some = short[start:start + SEARCH_WORDS]
+            found.update(zip([parts[k] for k in some], self.best_paths([marked[k] for k in some])))
         for part in parts:
             if found.get(part) is None:
                 found[part] = self.encode_part(part)
@@ -258,7 +262,7 @@ class Encoder:
 
 
 def encode_texts(texts: pa.Array, encoder: Encoder) -> tuple[list[bytes], list[bool]]:
-    """The ids of each text and whether they give it back, a few million characters at a time."""
+    """The ids of each text and whether they give it back, some hundred thousand characters at a time."""
     rows, restored, held, size = [], [], [], 0
     for k, text in enumerate(texts, 1):
         held.append(text.as_py() or "")

@@ -176,7 +176,7 @@ class Group:
             row += len(part)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, hot_stretches: int = HOT_STRETCHES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, hot_stretches: int = HOT_STRETCHES, whole_characters: bool = False) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ...) without repeated text: ``row`` (the other
     columns), ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``
     (removed runs).
@@ -186,6 +186,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, hot_stretches: int = HOT_S
     that repeats only within a document stays. A null text counts as empty. A null
     ``doc_id`` comes first; rows with equal ids are separate documents, in the order
     of their texts, so of repeated rows the first keeps its text.
+
+    With ``whole_characters``, ``kept`` is UTF-8 text: a character of which only some
+    bytes remain is left out.
     """
     docs = docs.select(F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("row"),
                        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("order"), "text")
@@ -372,7 +375,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, hot_stretches: int = HOT_S
             removed, spans = (np.concatenate([[0], np.cumsum(x)]) for x in (covered, edge))
             sums.append(np.stack([np.diff(offsets), np.diff(removed[offsets]), np.diff(spans[offsets])]))
             rest, places = data[~covered].tobytes(), (offsets - removed[offsets]).tolist()
-            kept += [rest[x:y] for x, y in zip(places, places[1:])]
+            parts = [rest[x:y] for x, y in zip(places, places[1:])]
+            kept += [x.decode("utf-8", "ignore").encode() for x in parts] if whole_characters else parts
         n_bytes, n_removed, n_spans = np.concatenate(sums, axis=1)
         return pa.Table.from_arrays([group.batch.column(0), pa.array(kept, pa.binary()), pa.array(n_bytes),
                                      pa.array(n_removed), pa.array(n_spans)], schema=schema)
@@ -395,13 +399,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, hot_stretches: int = HOT_S
 
 def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` with repeated text removed from ``text``; the columns stay. A character
-    of which only some bytes remain goes too, and ``n_chars``, if there, is counted anew."""
-
-    def whole(kept: pa.Array) -> pa.Array:
-        return pa.array([x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
+    of which only some bytes remain goes too, and ``n_chars``, if there, is counted anew.
 
-    text = F.arrow_udf(whole, "string")("kept")
-    cut = remove_repeats(docs, length).select("row", text.alias("text"))
+    The task that cuts the texts also mends them, so it needs no second Python worker.
+    """
+    cut = remove_repeats(docs, length, whole_characters=True).select("row", F.col("kept").cast("string").alias("text"))
     new = {"text": F.col("text"), "n_chars": F.char_length("text")}
     return cut.select(*[new[name].cast(kind).alias(name) if name in new else F.col("row")[name].alias(name)
                         for name, kind in docs.dtypes])

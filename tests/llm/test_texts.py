@@ -110,6 +110,18 @@ def test_long_runs_of_one_character_are_cut_exactly(spark):
     assert sorted((r.row.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in found) == brute_repeats(rows, 50)
 
 
+def test_texts_are_cut_by_one_python_worker_a_task(spark, capsys):
+    passage = " ".join(words(35, 40))
+    # Made up so that the repeated bytes begin with the last byte of another character.
+    rows = [(1, f"one é{passage}"), (2, f"two ĩ{passage} end")]
+    cut = suffixes.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, cut.collect())) == [rows[0], (2, "two  end")]
+    capsys.readouterr()
+    cut.explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "EvalPython" not in plan
+
+
 def test_a_phrase_in_many_surroundings_is_cut_exactly(spark):
     phrase, passage = "from our own correspondent in the capital", " ".join(words(41, 30))
     rows = [(i, f"{' '.join(words(50 + i, 12))} {phrase} {' '.join(words(50 + i % 30, 9))} {passage if i % 9 == 0 else '-' * (i + 40)}")
@@ -245,6 +257,17 @@ def test_texts_that_do_not_come_back_are_told():
     assert pieces.encode_texts(pa.array(["a c", "a b", None]), pieces.Encoder(lossy))[1] == [True, False, True]
 
 
+def test_new_words_are_searched_a_bounded_number_at_a_time(monkeypatch):
+    tables = pieces.vocabulary(["a", "b", "▁", "▁a", "ab", *[f"<{b}>" for b in range(256)]], [-2.0, -2.5, -3.0, -2.2, -2.1, *[0.0] * 256],
+                               {b: 5 + b for b in range(256)})
+    texts = [f"{'a' * i} {'b' * i}" for i in range(1, 30)]
+    whole, sizes, search = pieces.Encoder(tables).encode(texts), [], pieces.Encoder.best_paths
+    monkeypatch.setattr(pieces, "SEARCH_WORDS", 7)
+    monkeypatch.setattr(pieces.Encoder, "best_paths", lambda self, words: sizes.append(len(words)) or search(self, words))
+    assert pieces.Encoder(tables).encode(texts) == whole
+    assert max(sizes) == 7 and sum(sizes) == 58
+
+
 def test_best_path_has_the_highest_score():
     names = ["▁", "a", "b", "ab", "▁a", "ba", "▁ab"]
     scores = [-2.5, -3.1, -3.3, -2.2, -4.1, -1.3, -5.9]
