op5_lm_scores: count words without shuffling the texts

Symptom: scoring 0.51 GB of documents wrote 2370 MB of shuffle data and read 2935 MB.
Evidence: all texts were shuffled once to count words and again to score them, and each group's words were stored and sent once more to say which are common.
Fix: words are counted where the texts lie; a word's total comes back with its context vector, from the bucket that already adds up what follows the word.
Effect: at 0.6 GB of input CPU 586 -> 504 s, shuffle 2.81 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.42 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5707 -> 3767 s, shuffle 32.39 -> 25.31 GB, spill 0.00 -> 0.00 GB, read 26.68 -> 24.19 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 372 -> 371 MB; with hot keys, at 0.6 GB of input CPU 313 -> 257 s, shuffle 0.71 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.72 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,8 +15,9 @@ words there are. It is fitted, by the same estimation, to what follows the word
 in all training texts, starting from the vector of its class.
 
 Word counts and successor counts come from all training texts. Words are
-counted per group of documents and added up in buckets of words, so frequent
-ones cost one row per group. The vectors of classes are fitted to the table of
+counted where the texts lie and added up in buckets of words. The texts are
+dealt into groups once; what a group needs to know of its words comes back
+from the buckets that hold the words' successors. The vectors of classes are fitted to the table of
 their successor counts, whose size depends on the number of classes alone; those of
 single words in the tasks that hold the words' successors.
 """
@@ -173,62 +174,58 @@ def fit_contexts(successors: np.ndarray, classes: np.ndarray, model: Vectors, pl
     return found
 
 
-def count_words(docs: DataFrame, plan: ModelPlan, n_buckets: int) -> DataFrame:
-    """Training counts, stored: per ``group`` its words' ``hashes`` and ``totals`` over all
-    groups, those with ``own_from`` occurrences or more in ``common`` rows of their own; and rows of ``word``, ``ending``, ``total`` for frequent words, and of
-    ``ending``, ``total``, ``words`` for whole classes of endings."""
+def count_words(texts: DataFrame, plan: ModelPlan, n_buckets: int) -> DataFrame:
+    """Word counts of the training ``texts``, stored: rows of ``word``, ``ending``, ``total`` for frequent words, and of
+    ``ending``, ``total``, ``words`` for whole classes of endings. Words are counted where the texts lie, and only
+    the counts travel."""
+    schema = pa.schema([("bucket", pa.int64()), ("hashes", pa.binary()), ("endings", pa.binary()), ("counts", pa.binary())])
 
-    def count(table: pa.Table) -> pa.Table:
-        found, trained = [], table.column("held_out").to_numpy()
-        counts = []
-        row = 0
-        for part in slices(table.select(["text"]).combine_chunks().to_batches()[0], "text"):
-            hashes, endings, before = lower_words(*text_bytes(part.column(0)), plan)
-            found.append(np.stack([hashes, endings.astype(np.uint64)]))
-            counts.append(np.repeat(~trained[row:row + len(part)], np.diff(before)))
-            row += len(part)
-        (hashes, endings), learned = np.concatenate(found, axis=1), np.concatenate(counts)
-        hashes, first, number = np.unique(hashes, return_index=True, return_inverse=True)
-        n = np.bincount(number[learned], minlength=len(hashes)).astype(np.uint32)
-        endings, bucket = endings[first].astype(np.uint16), (hashes >> np.uint64(20)) % np.uint64(n_buckets)
+    def counted(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, endings = map(np.concatenate, zip(*found))
+        hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
+        n, endings, bucket = n.astype(np.uint32), endings[first], (hashes >> np.uint64(20)) % np.uint64(n_buckets)
         by = np.argsort(bucket, kind="stable")
-        rows = [{"bucket": int(bucket[k[0]]), "group": table.column("group")[0].as_py(), "hashes": hashes[k].tobytes(),
-                 "endings": endings[k].tobytes(), "counts": n[k].tobytes()}
-                for k in np.split(by, np.flatnonzero(np.diff(bucket[by])) + 1) if len(k)]
-        return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("group", pa.int64()), ("hashes", pa.binary()),
-                                                     ("endings", pa.binary()), ("counts", pa.binary())]))
+        return pa.RecordBatch.from_pylist([
+            {"bucket": int(bucket[k[0]]), "hashes": hashes[k].tobytes(), "endings": endings[k].tobytes(), "counts": n[k].tobytes()}
+            for k in np.split(by, np.flatnonzero(np.diff(bucket[by])) + 1) if len(k)], schema)
 
-    names = ["group", "common", "hashes", "totals", "word", "ending", "total", "words"]
-    types = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), *[pa.int64()] * 4]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for whole in batches:
+            for part in slices(whole, "text"):
+                data, offsets = text_bytes(part.column(0))
+                hashes, endings, _ = lower_words(data, offsets, plan)
+                found.append((hashes, endings.astype(np.uint16)))
+                size += len(data)
+                if size >= GROUP_BYTES:
+                    yield counted(found)
+                    found, size = [], 0
+        if found:
+            yield counted(found)
+
+    names = ["word", "ending", "total", "words"]
 
     def batch(**columns) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
-        return pa.RecordBatch.from_arrays([pa.array(columns[name], kind) if name in columns else pa.nulls(n, kind)
-                                           for name, kind in zip(names, types)], names)
+        return pa.RecordBatch.from_arrays([pa.array(columns[name], pa.int64()) if name in columns else pa.nulls(n, pa.int64())
+                                           for name in names], names)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches, "bucket"):
             hashes, endings, counts = (np.frombuffer(b"".join(rows.column(k).to_pylist()), kind)
-                                       for k, kind in ((2, np.uint64), (3, np.uint16), (4, np.uint32)))
+                                       for k, kind in ((1, np.uint64), (2, np.uint16), (3, np.uint32)))
             words, first, number = np.unique(hashes, return_index=True, return_inverse=True)
             totals = np.bincount(number, counts, len(words)).astype(np.int64)
-            ends = np.cumsum([len(x) // 8 for x in rows.column(2).to_pylist()])[:-1]
-            each = [*zip(np.split(hashes, ends), np.split(totals[number], ends))]
-            for common in (True, False):
-                some = [(h[which], t[which]) for h, t in each for which in [(t >= plan.own_from) == common]]
-                yield batch(group=rows.column(1), common=[common] * len(some), hashes=[h.tobytes() for h, _ in some],
-                            totals=[t.tobytes() for _, t in some])
-            ending, known = endings[first].astype(np.int64), totals > 0
+            ending = endings[first].astype(np.int64)
             top = np.lexsort((words, -totals))[:plan.frequent]
-            top = top[totals[top] > 0]
             yield batch(word=words[top].view(np.int64), ending=ending[top], total=totals[top])
-            n, v = np.bincount(ending[known], totals[known], plan.classes), np.bincount(ending[known], minlength=plan.classes)
+            n, v = np.bincount(ending, totals, plan.classes), np.bincount(ending, minlength=plan.classes)
             some = np.flatnonzero(v)
             yield batch(ending=some, total=n[some].astype(np.int64), words=v[some])
 
-    counted = docs.groupBy("group").applyInArrow(count, "bucket long, group long, hashes binary, endings binary, counts binary")
-    return scratch_table(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        add_up, "group long, common boolean, hashes binary, totals binary, word long, ending long, total long, words long"), "word-counts")
+    counts = texts.select("text").mapInArrow(count, "bucket long, hashes binary, endings binary, counts binary")
+    return scratch_table(counts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        add_up, "word long, ending long, total long, words long"), "word-counts")
 
 
 def count_successors(docs: DataFrame, frequent: np.ndarray, plan: ModelPlan) -> np.ndarray:
@@ -278,10 +275,11 @@ def unpack_contexts(packed: bytes, kind: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(data.transpose(2, 1, 0)).reshape(-1).view(kind)
 
 
-def word_totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a group's words, in order, and their counts in all training texts."""
-    known, totals = (np.frombuffer(b"".join(x for x in rows.column(name).to_pylist() if x), kind)
-                     for name, kind in (("hashes", np.uint64), ("totals", np.int64)))
+def word_totals(rows: pa.Table, frequent: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a group's words and the ``frequent`` ones, in order, and their counts in all training texts;
+    ``uses`` has those of the frequent ones."""
+    known, totals = (np.concatenate([np.frombuffer(b"".join(rows.column(name).to_pylist()), more.dtype), more])
+                     for name, more in (("hashes", frequent), ("totals", uses)))
     by = np.argsort(known)
     return known[by], totals[by]
 
@@ -295,62 +293,75 @@ def find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return here, at[here]
 
 
-def word_contexts(docs: DataFrame, words: DataFrame, frequent: np.ndarray, model: Vectors, plan: ModelPlan, n_buckets: int) -> DataFrame:
-    """Per ``group`` and ``bucket`` the ``contexts`` of its :func:`own_words`, in their order.
+def word_contexts(docs: DataFrame, frequent: np.ndarray, model: Vectors, plan: ModelPlan, n_buckets: int) -> DataFrame:
+    """Per ``group`` and ``bucket`` the ``hashes`` of all words but the ``frequent`` ones, their ``totals`` in all training
+    texts, and the ``contexts`` of its :func:`own_words`, in their order.
 
-    ``words`` has the ``hashes`` of each group's common words. What follows them is counted
-    per group, and the counts of one word meet in its bucket."""
+    What follows each word is counted per group, and the counts of one word meet in its bucket.
+    Their sum is the word's total, which tells whether it has a vector of its own."""
     n = plan.classes
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kinds = {"hashes": np.uint64, "classes": np.uint16, "sizes": np.uint32, "after": np.uint16, "counts": np.uint32}
 
-    def count(left: pa.Table, right: pa.Table) -> pa.Table:
-        own = np.sort(own_words(np.frombuffer(b"".join(right.column("hashes").to_pylist()), np.uint64), frequent, n_buckets))
-        classes, pairs, row = np.zeros(len(own), np.uint16), [np.zeros(0, np.int64)], 0
-        learned = ~left.column("held_out").to_numpy()
-        for part in slices(left.select(["text"]).combine_chunks().to_batches()[0], "text") if len(left) else ():
+    def count(table: pa.Table) -> pa.Table:
+        found, row, learned = [], 0, ~table.column("held_out").to_numpy()
+        for part in slices(table.select(["text"]).combine_chunks().to_batches()[0], "text"):
             hashes, endings, before = lower_words(*text_bytes(part.column(0)), plan)
-            after = with_ends(classes_of(hashes, endings, frequent), before, 0)
+            classes = classes_of(hashes, endings, frequent)
+            after = with_ends(classes, before, 0)
             text = np.repeat(np.arange(len(part)), np.diff(before))
-            here, at = find(hashes, own)
-            classes[at] = endings[here]
-            train = learned[row + text[here]]
-            pairs.append(at[train] * n + after[(here + text[here] + 1)[train]])
+            here = np.flatnonzero(classes > plan.frequent)
+            found.append((hashes[here], endings[here].astype(np.uint16), after[here + text[here] + 1].astype(np.uint16),
+                          learned[row + text[here]]))
             row += len(part)
-        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        bucket = (own >> np.uint64(20)) % np.uint64(n_buckets)
-        word_of, rows = pairs // n, []
-        for k in np.unique(bucket):
-            members = bucket == k
-            mine = members[word_of]
-            values = {"hashes": own[members], "classes": classes[members], "sizes": np.bincount(word_of[mine], minlength=len(own))[members],
-                      "after": pairs[mine] % n, "counts": counts[mine]}
-            rows.append({"bucket": int(k), "group": left.column("group")[0].as_py()} | {
+        hashes, endings, after, train = map(np.concatenate, zip(*found))
+        words, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+        bucket = (words >> np.uint64(20)) % np.uint64(n_buckets)
+        by = np.argsort(bucket, kind="stable")
+        place = np.empty(len(by), np.int64)
+        place[by] = np.arange(len(by))
+        pairs, counts = np.unique(place[number[train]] * n + after[train], return_counts=True)
+        words, classes, bucket, word_of = words[by], endings[first[by]], bucket[by], pairs // n
+        sizes, after = np.bincount(word_of, minlength=len(words)), pairs % n
+        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(words) else []
+        rows = []
+        for a, b in zip(starts, [*starts[1:], len(words)]):
+            mine = slice(*np.searchsorted(word_of, [a, b]))
+            values = {"hashes": words[a:b], "classes": classes[a:b], "sizes": sizes[a:b], "after": after[mine], "counts": counts[mine]}
+            rows.append({"bucket": int(bucket[a]), "group": table.column("group")[0].as_py()} | {
                 name: values[name].astype(kind).tobytes() for name, kind in kinds.items()})
         return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("group", pa.int64()), *[(name, pa.binary()) for name in kinds]]))
 
+    facts = pa.schema([("group", pa.int64()), ("bucket", pa.int64()), ("hashes", pa.binary()), ("totals", pa.binary()), ("contexts", pa.binary())])
+
     def fit_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches, "bucket"):
             columns = {name: rows.column(2 + k).to_pylist() for k, name in enumerate(kinds)}
             hashes, classes, sizes, after, counts = (np.frombuffer(b"".join(columns[name]), kind) for name, kind in kinds.items())
             found, first, number = np.unique(hashes, return_index=True, return_inverse=True)
             word_of = np.repeat(number, sizes)
-            by = np.argsort(word_of, kind="stable")
-            word_of, after, counts = word_of[by], after[by].astype(np.int64), counts[by]
-            contexts = np.zeros(len(found), plan.context)
-            for k in range(0, len(found), FIT_WORDS):
-                size = min(FIT_WORDS, len(found) - k)
+            totals = np.bincount(word_of, counts, len(found)).astype(np.int64)
+            own = totals >= plan.own_from
+            fitted, place = np.flatnonzero(own), np.cumsum(own) - 1
+            some = np.flatnonzero(own[word_of])
+            some = some[np.argsort(word_of[some], kind="stable")]
+            word_of, after, counts = place[word_of[some]], after[some].astype(np.int64), counts[some]
+            contexts = np.zeros(len(fitted), plan.context)
+            for k in range(0, len(fitted), FIT_WORDS):
+                size = min(FIT_WORDS, len(fitted) - k)
                 a, b = np.searchsorted(word_of, [k, k + size])
                 table = np.bincount((word_of[a:b] - k) * n + after[a:b], counts[a:b], size * n).reshape(size, n)
-                contexts[k:k + size] = fit_contexts(table, classes[first[k:k + size]], shared.value, plan)
+                contexts[k:k + size] = fit_contexts(table, classes[first[fitted[k:k + size]]], shared.value, plan)
             ends = np.cumsum([len(x) // 8 for x in columns["hashes"]])
-            for bucket, group, a, b in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), [0, *ends], ends):
-                yield pa.RecordBatch.from_pylist([{"group": group, "bucket": bucket, "contexts": pack_contexts(contexts[number[a:b]])}],
-                                                 pa.schema([("group", pa.int64()), ("bucket", pa.int64()), ("contexts", pa.binary())]))
+            for bucket, group, known, a, b in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), columns["hashes"], [0, *ends], ends):
+                words = number[a:b]
+                mine = place[words[own[words]]]
+                yield pa.RecordBatch.from_pylist([{"group": group, "bucket": bucket, "hashes": known, "totals": totals[words].tobytes(),
+                                                   "contexts": pack_contexts(contexts[mine]) if len(mine) else None}], facts)
 
-    counted = docs.groupBy("group").cogroup(words.groupBy("group")).applyInArrow(
-        count, "bucket long, group long, " + ", ".join(f"{name} binary" for name in kinds))
-    return counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(fit_words, "group long, bucket long, contexts binary")
+    counted = docs.groupBy("group").applyInArrow(count, "bucket long, group long, " + ", ".join(f"{name} binary" for name in kinds))
+    return counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        fit_words, "group long, bucket long, hashes binary, totals binary, contexts binary")
 
 
 def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
@@ -364,7 +375,7 @@ def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
     n_groups = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES + 1
     docs = docs.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)).alias("group"))
     n_ends = docs.where("not held_out").count()
-    words = count_words(docs, plan, n_groups)
+    words = count_words(docs.where("not held_out"), plan, n_groups)
     top = words.where("word is not null").orderBy(F.desc("total"), "word").limit(plan.frequent).select("word", "ending", "total").collect()
     members = np.zeros((2, plan.classes), np.int64)  # tokens and different words of each class of endings
     for ending, total, different in words.where("words is not null").groupBy("ending").agg(F.sum("total"), F.sum("words")).collect():
@@ -372,15 +383,14 @@ def score_texts(docs: DataFrame, plan: ModelPlan = ModelPlan()) -> DataFrame:
     n_tokens, n_words = int(members[0].sum()) + n_ends, int(members[1].sum()) + (n_ends > 0)
     for _, ending, total in top:
         members[:, ending] -= total, 1
-    frequent = np.sort(np.array([row.word for row in top], np.int64).view(np.uint64))
+    frequent, uses = np.array([row.word for row in top], np.int64).view(np.uint64), np.array([row.total for row in top], np.int64)
+    frequent, uses = frequent[np.argsort(frequent)], uses[np.argsort(frequent)]
     model = fit_classes(count_successors(docs.where("not held_out"), frequent, plan), plan)
     shared = docs.sparkSession.sparkContext.broadcast((model, log_probabilities(model.expected @ model.classes.T + model.bias)))
-    totals = words.where("group is not null").select("group", "hashes", "totals")
-    contexts = word_contexts(docs, words.where("common").select("group", "hashes"), frequent, model, plan, n_groups)
-    facts = totals.unionByName(contexts, allowMissingColumns=True)
+    facts = word_contexts(docs, frequent, model, plan, n_groups)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        known, totals = word_totals(right)
+        known, totals = word_totals(right, frequent, uses)
         own = own_words(known[totals >= plan.own_from], frequent, n_groups)
         packed = sorted((k, x) for k, x in zip(right.column("bucket").to_pylist(), right.column("contexts").to_pylist()) if x)
         contexts = np.concatenate([np.zeros(0, plan.context), *[unpack_contexts(x, plan.context) for _, x in packed]])

@@ -167,6 +167,19 @@ def test_scores_are_normalised_and_beat_word_counts(spark, none):
     assert lm.score_texts(empty, plan).count() == 0
 
 
+def test_texts_stay_where_they_lie_while_words_are_counted(spark, monkeypatch):
+    # made-up texts, one of them repeated, and words that only a held-out text has
+    texts = [(1, "red green red", False), (1, "red green red", False), (None, "blue", False), (2, None, False), (3, "red pink", True), (None, " ", True)]
+    stored, store = [], lm.scratch_table
+    monkeypatch.setattr(lm, "scratch_table", lambda df, label: stored.append(df) or store(df, label))
+    plan = lm.ModelPlan(frequent=1, endings=20, dimensions=4, steps=20, own_from=2)
+    scores = lm.score_texts(spark.createDataFrame(texts, "doc_id long, text string, held_out boolean"), plan)
+    # in training: red 4, green 2, blue 1, four ends
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(10**r.base_score * 16**r.n_tokens)) for r in scores.collect()) == [
+        (0, 1, 1, 5), (0, 2, 2, 10), (1, 4, 4, 375), (1, 4, 4, 375), (2, 1, 1, 5), (3, 3, 2, 25)]
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInArrow") for df in stored] == [0]
+
+
 def lower(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
