@@ -122,10 +122,10 @@ def affected_spans(sessions: DataFrame, new_events: DataFrame, gap_micros: int =
     gap of it."""
     span = new_events.groupBy("visitor_id").agg(F.min("event_ts").alias("_lo"), F.max("event_ts").alias("_hi"))
     us = F.unix_micros
-    near = sessions.join(span, "visitor_id").where(
-        (us("session_end") >= us("_lo") - gap_micros) & (us("session_start") <= us("_hi") + gap_micros))
-    widen = near.groupBy("visitor_id").agg(F.min("session_start").alias("_s0"), F.max("session_end").alias("_s1"))
-    return span.join(widen, "visitor_id", "left").select(
+    near = ((sessions["visitor_id"] == span["visitor_id"]) & (us("session_end") >= us("_lo") - gap_micros)
+            & (us("session_start") <= us("_hi") + gap_micros))
+    return span.join(sessions, near, "left").groupBy(span["visitor_id"], "_lo", "_hi").agg(
+        F.min("session_start").alias("_s0"), F.max("session_end").alias("_s1")).select(
         "visitor_id", F.least("_lo", "_s0").alias("_lo"), F.greatest("_hi", "_s1").alias("_hi"))
 
 

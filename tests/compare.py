@@ -60,3 +60,10 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str:
         return ""
     return (f"{len(unmatched)} rows only in Spark, {len(rest_b)} only in DuckDB\n"
             f"spark: {unmatched[:limit]}\nduckdb: {rest_b[:limit]}")
+
+
+def files_scanned(df) -> list[str]:
+    """The paths of all file scans in the plan of ``df``; one that is scanned twice stands there twice."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = [leaves.apply(k) for k in range(leaves.size())]
+    return [leaf.relation().location().rootPaths().mkString(",") for leaf in leaves if leaf.nodeName() == "LogicalRelation"]

@@ -15,7 +15,7 @@ from orderlens.sources.raw import read_raw
 from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.store import TableStore
 from orderlens.streaming import daily_revenue, events, order_status, payments
-from tests.compare import diff
+from tests.compare import diff, files_scanned
 
 
 def land(spark, df, parts: int) -> str:
@@ -77,6 +77,22 @@ def test_session_stream_matches_batch(spark, small_dir):
     assert not diff(rows(got, events.SESSION_COLUMNS), rows(want, events.SESSION_COLUMNS))
 
 
+def test_spans_of_new_events_reach_touching_sessions_and_read_events_once(spark, tmp_path):
+    def at(minute):
+        return datetime(2025, 1, 1, minute // 60, minute % 60)
+
+    new = [("a", at(100)), ("a", at(200)), ("b", at(100)), ("c", None), (None, at(100)), ("d", at(100)), ("d", None)]
+    spark.createDataFrame(new, "visitor_id string, event_ts timestamp").write.parquet(str(tmp_path / "new"))
+    # within the gap before and after, just beyond it, of no visitor, without an end
+    stored = [("a", at(50), at(70)), ("a", at(230), at(240)), ("b", at(50), at(69)), ("b", at(131), at(140)), ("c", at(1), at(2)),
+              (None, at(90), at(95)), ("d", at(90), None), ("d", at(95), at(110)), ("d", at(95), at(110)), ("e", at(100), at(100))]
+    sessions = spark.createDataFrame(stored, "visitor_id string, session_start timestamp, session_end timestamp")
+    spans = events.affected_spans(sessions, spark.read.parquet(str(tmp_path / "new")))
+    assert not diff(rows(spans, ["visitor_id", "_lo", "_hi"]), [
+        ("a", at(50), at(240)), ("b", at(100), at(100)), ("c", None, None), (None, at(100), at(100)), ("d", at(95), at(110))])
+    assert len(files_scanned(spans)) == 1
+
+
 def test_daily_revenue_whichever_side_comes_first(spark, small_dir, tmp_path):
     """Rows land in three lots, with payments before their orders and some lots twice; the job stops
     and starts again in between."""
