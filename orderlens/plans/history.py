@@ -21,6 +21,7 @@ from orderlens.operators.sequence import asof_lookup, previous_in_key, time_buck
 from orderlens.plans import marts as star
 from orderlens.settings import DEFAULT, Settings
 from orderlens.sources.raw import RawTables
+from orderlens.sources.store import scratch_table
 
 HISTORY_COLUMNS = ["customer_id", "first_name", "last_name", "valid_from", "valid_to", "is_current"]
 NAME_FEED = ("customer_id", "updated_at", ["first_name", "last_name"])
@@ -167,7 +168,7 @@ def landed_between(raw: RawTables, after: datetime | None, upto: datetime) -> Ra
 
 def _in(df: DataFrame, col: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``col`` is in the one-column key table (NULL matches NULL)."""
-    k = keys.toDF("_k").distinct()
+    k = keys.toDF("_k")
     return df.join(k, df[col].eqNullSafe(k["_k"]), "left_semi")
 
 
@@ -178,28 +179,30 @@ def refresh_fact(stored: DataFrame | None, raw: RawTables, hwm: datetime | None,
 
     Changed rows reach the fact through three key sets, all kept as
     distributed tables: order ids with new order or payment rows; customers
-    with new customer or order rows or owning a changed order; and the orders
-    of those customers, whose segment and status may have moved. Only those
-    orders are recomputed; every other stored row is kept as it is.
+    with new rows or owning a changed order; and the orders of those customers,
+    whose segment and status may have moved. Only those orders are recomputed;
+    every other stored row is kept as it is. Each set is written once, since
+    the next ones and the fact read it several times.
     """
     upto = landed_between(raw, None, run_ts)
     if stored is None:
         return star.order_fact(upto, None, s).select(*star.FACT_COLUMNS)
     new = landed_between(raw, hwm, run_ts)
-    k0 = new.orders.select("id").unionByName(new.payments.select(F.col("order_id").alias("id")))
-    c0 = new.orders.select(F.col("user_id").alias("cid")).unionByName(new.customers.select(F.col("id").alias("cid")))
-    c0 = c0.where("cid is not null")  # no customer links orders without one
-    c1 = c0.unionByName(_in(upto.orders, "id", k0).select(F.col("user_id").alias("cid")).where("cid is not null"))
-    k1 = k0.unionByName(_in(upto.orders, "user_id", c1).select("id"))
-    orders_k1 = _in(upto.orders, "id", k1)
-    c2 = c1.unionByName(orders_k1.select(F.col("user_id").alias("cid")))
+    k0 = scratch_table(new.orders.select("id").unionByName(new.payments.select(F.col("order_id").alias("id"))).distinct(),
+                       "changed-orders")
+    owners = _in(upto.orders, "id", k0).select(F.col("user_id").alias("cid"))
+    c1 = scratch_table(new.customers.select(F.col("id").alias("cid")).unionByName(owners)
+                       .where("cid is not null").distinct(), "changed-customers")  # no customer links orders without one
+    k1 = scratch_table(k0.unionByName(_in(upto.orders, "user_id", c1).select("id")).distinct(), "orders-to-refresh")
+    orders_k1 = scratch_table(_in(upto.orders, "id", k1), "refreshed-orders")
+    c2 = scratch_table(c1.unionByName(orders_k1.select(F.col("user_id").alias("cid"))).distinct(), "customers-of-orders")
     part = RawTables(
         customers=_in(upto.customers, "id", c2),
-        orders=_in(upto.orders, "user_id", c2),
+        orders=scratch_table(_in(upto.orders, "user_id", c2), "orders-of-customers"),
         payments=upto.payments,
     )
     dim = star.customer_dimension(part, s)
     recomputed = star.order_fact(RawTables(part.customers, orders_k1, _in(upto.payments, "order_id", k1)),
                                  dim, s).select(*star.FACT_COLUMNS)
-    kept = stored.join(k1.toDF("_k").distinct(), stored["order_id"].eqNullSafe(F.col("_k")), "left_anti")
+    kept = stored.join(k1.toDF("_k"), stored["order_id"].eqNullSafe(F.col("_k")), "left_anti")
     return kept.select(*star.FACT_COLUMNS).unionByName(recomputed)

@@ -3,13 +3,14 @@ the same tables as one pass over everything."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
 from orderlens.plans import history, marts
 from orderlens.sources.raw import RawTables, read_raw
-from tests.compare import diff
+from orderlens.sources.schemas import SCHEMAS
+from tests.compare import diff, files_scanned
 
 
 def rows(df, cols):
@@ -62,3 +63,26 @@ def test_incremental_fact_equals_rebuild_after_each_run(spark, small_dir):
         hwm = run
         rebuilt = marts.order_fact(history.landed_between(raw, None, run)).select(*marts.FACT_COLUMNS)
         assert not diff(rows(stored, marts.FACT_COLUMNS), rows(rebuilt, marts.FACT_COLUMNS)), run
+
+
+def test_incremental_fact_of_odd_rows_reads_changed_orders_once(spark, tmp_path):
+    """Ids that are null, repeated or unknown, and an order id of two customers."""
+    first, second = (datetime(2025, month, 1, tzinfo=timezone.utc) for month in (1, 2))
+    day = date(2025, 1, 1)
+    rows_of = {
+        "raw_customers": [(1, "Ann", "A", first), (2, "Bob", "B", first), (2, "Bob", "B", second), (3, "Cy", "C", first),
+                          (None, "No", "Id", first), (4, "Di", "D", first)],
+        "raw_orders": [(10, 1, day, "completed", first), (10, 3, day, "completed", second), (11, 3, day, "completed", first),
+                       (12, 2, day, "placed", first), (12, 2, day, "placed", first), (None, 4, day, "completed", first),
+                       (13, None, day, "completed", first), (14, None, day, "completed", second), (15, 9, None, None, first)],
+        "raw_payments": [(1, 10, "coupon", 100, first), (2, 11, "credit_card", 90000, second), (3, None, "coupon", 5, second),
+                         (4, 13, "coupon", None, second), (5, 99, "coupon", 7, second), (6, 12, None, 8, first)],
+    }
+    for name, some in rows_of.items():
+        spark.createDataFrame(some, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    raw = RawTables.load(spark, str(tmp_path))
+    stored = history.refresh_fact(None, raw, None, first).checkpoint()
+    fact = history.refresh_fact(stored, raw, first, second)
+    rebuilt = marts.order_fact(raw).select(*marts.FACT_COLUMNS)
+    assert not diff(rows(fact, marts.FACT_COLUMNS), rows(rebuilt, marts.FACT_COLUMNS))
+    assert not [path for path in files_scanned(fact) if "raw_orders" in path]
